@@ -87,20 +87,33 @@ FEATURE_COLUMNS = BASE_COLUMNS + FEATURES + [f"{c}_adv" for c in OPPONENT_FEATUR
 SEASON = ("team_id", "season")
 
 
+# Rows that tie on every ordering key are distinct rows that differ only in
+# other figures; these columns break such ties the same way on every run.
+TIEBREAK = [
+    "xG", "xGA", "npxG", "npxGA", "deep", "deep_allowed", "xpts", "result", "pts", "npxGD",
+    "ppda_att", "ppda_def", "ppda_allowed_att", "ppda_allowed_def", "team", "league",
+]
+
+
+def _with_tiebreak(keys: list[Column], used: set[str]) -> list[Column]:
+    return keys + [F.col(c).asc_nulls_first() for c in TIEBREAK if c not in used]
+
+
 def feature_order() -> list[Column]:
     """Order inside a team season: kick-off, match id (NULL last), then the row's own figures."""
-    return [
-        F.col("datetime").asc(),
+    keys = [
+        F.col("datetime").asc_nulls_first(),
         F.col("matchId").asc_nulls_last(),
-        F.col("h_a").asc(),
-        F.col("scored").asc(),
-        F.col("missed").asc(),
+        F.col("h_a").asc_nulls_first(),
+        F.col("scored").asc_nulls_first(),
+        F.col("missed").asc_nulls_first(),
     ]
+    return _with_tiebreak(keys, set())
 
 
-def history_order() -> list[Column]:
+def history_order(keys=("datetime", "h_a", "scored", "missed", "xG")) -> list[Column]:
     """Order used where no match id is known: kick-off, then side, goals and xG."""
-    return [F.col(c).asc() for c in ("datetime", "h_a", "scored", "missed", "xG")]
+    return _with_tiebreak([F.col(c).asc_nulls_first() for c in keys], set(keys))
 
 
 def season_features(

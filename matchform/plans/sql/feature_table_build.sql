@@ -56,7 +56,7 @@ w AS (
         coalesce(sum(missed) OVER l3, 0) AS f_missed
     FROM j
     WINDOW
-        o AS (PARTITION BY team_id, season ORDER BY datetime, matchId NULLS LAST, h_a, scored, missed),
+        o AS (PARTITION BY team_id, season ORDER BY datetime NULLS FIRST, matchId NULLS LAST, h_a NULLS FIRST, scored NULLS FIRST, missed NULLS FIRST, xG NULLS FIRST, xGA NULLS FIRST, npxG NULLS FIRST, npxGA NULLS FIRST, deep NULLS FIRST, deep_allowed NULLS FIRST, xpts NULLS FIRST, result NULLS FIRST, pts NULLS FIRST, npxGD NULLS FIRST, ppda_att NULLS FIRST, ppda_def NULLS FIRST, ppda_allowed_att NULLS FIRST, ppda_allowed_def NULLS FIRST, team NULLS FIRST, league NULLS FIRST),
         e AS (o ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
         l3 AS (o ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
 ),
