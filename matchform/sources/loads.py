@@ -11,11 +11,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchform.functions import columns as C
 from matchform.schemas import MATCH_FIELDS, PPDA_FLAT, ROSTER_FIELDS
 
 MATCH_COLUMNS = [n for n, _ in MATCH_FIELDS]
+MATCH_FIELDS_SCHEMA = [T.StructField(n, t) for n, t in MATCH_FIELDS]
 
 TEAM_MATCH_COLUMNS = [
     "team_id",

@@ -150,6 +150,13 @@ def _parse(pages: DataFrame, variable: str, schema: T.DataType) -> tuple[DataFra
     return parsed.filter(F.col("_json").isNotNull()).drop("payload", "html"), rejects
 
 
+def missing_payload(pages: DataFrame, variable: str) -> DataFrame:
+    """Pages that do not hold ``variable`` at all, as rejects."""
+    return pages.filter(script_payload(F.col("html"), variable).isNull()).select(
+        "page_id", "url", F.lit(f"missing {variable}").alias("reason")
+    )
+
+
 def team_history_rows(pages: DataFrame) -> Parsed:
     """One row per league page and team history element, with typed match fields.
 
