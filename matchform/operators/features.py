@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.operators.joins import opponent_values
-from matchform.operators.windows import RunningSpec, month_block, running
+from matchform.operators.windows import RunningSpec, month_block, order_sql, running
 
 # Source column -> season-to-date total.
 TOTALS = {
@@ -95,30 +95,33 @@ TIEBREAK = [
 ]
 
 
-def _with_tiebreak(keys: list[Column], used: set[str]) -> list[Column]:
-    return keys + [F.col(c).asc_nulls_first() for c in TIEBREAK if c not in used]
+def _with_tiebreak(keys: list[str], used: set[str]) -> list[str]:
+    # One struct key: compared field by field, NULL first, like listing the
+    # fields as separate keys, but lighter for the planner.
+    rest = ", ".join(f"`{c}`" for c in TIEBREAK if c not in used)
+    return keys + [f"struct({rest}) ASC NULLS FIRST"]
 
 
-def feature_order() -> list[Column]:
+def feature_order() -> list[str]:
     """Order inside a team season: kick-off, match id (NULL last), then the row's own figures."""
     keys = [
-        F.col("datetime").asc_nulls_first(),
-        F.col("matchId").asc_nulls_last(),
-        F.col("h_a").asc_nulls_first(),
-        F.col("scored").asc_nulls_first(),
-        F.col("missed").asc_nulls_first(),
+        order_sql("datetime"),
+        order_sql("matchId", nulls_last=True),
+        order_sql("h_a"),
+        order_sql("scored"),
+        order_sql("missed"),
     ]
     return _with_tiebreak(keys, set())
 
 
-def history_order(keys=("datetime", "h_a", "scored", "missed", "xG")) -> list[Column]:
+def history_order(keys=("datetime", "h_a", "scored", "missed", "xG")) -> list[str]:
     """Order used where no match id is known: kick-off, then side, goals and xG."""
-    return _with_tiebreak([F.col(c).asc_nulls_first() for c in keys], set(keys))
+    return _with_tiebreak([order_sql(c) for c in keys], set(keys))
 
 
 def season_features(
     rows: DataFrame,
-    order: Sequence[Column],
+    order: Sequence[str],
     n: int = 3,
     blocked: bool = True,
     totals: dict | None = None,
@@ -141,17 +144,17 @@ def season_features(
     spec = RunningSpec(group=SEASON, order=list(order), sums=sums, lasts=list(form), n=n, block=block)
     out = running(df, spec)
     p = spec.prefix
-    before = F.col(f"{p}before")
-    cols = {}
-    for c, name in totals.items():
-        cols[name] = F.col(f"{p}sum_{c}").cast("bigint")
-    for c, name in averages.items():
-        cols[name] = F.when(before > 0, F.col(f"{p}sum_{c}") / before).otherwise(F.lit(0.0))
-    for c, name in form.items():
-        cols[name] = (F.col(f"{p}last_{c}") / F.lit(float(n))).cast("double")
-    drop = [f"{p}sum_{c}" for c in sums] + [f"{p}last_{c}" for c in form]
-    drop += [f"{p}before", f"{p}position"] + (["_block"] if blocked else [])
-    return out.withColumns(cols).drop(*drop)
+    before = f"{p}before"
+    exprs = [f"CAST({p}sum_{c} AS BIGINT) AS `{name}`" for c, name in totals.items()]
+    exprs += [
+        f"CASE WHEN {before} > 0 THEN CAST({p}sum_{c} AS DOUBLE) / {before} ELSE 0.0D END AS `{name}`"
+        for c, name in averages.items()
+    ]
+    exprs += [f"CAST({p}last_{c} AS DOUBLE) / {float(n)}D AS `{name}`" for c, name in form.items()]
+    internal = {f"{p}sum_{c}" for c in sums} | {f"{p}last_{c}" for c in form}
+    internal |= {before, f"{p}position", "_block"}
+    kept = [f"`{c}`" for c in out.columns if c not in internal]
+    return out.selectExpr(*kept, *exprs)
 
 
 def with_opponent_features(df: DataFrame, features: Sequence[str] = OPPONENT_FEATURES) -> DataFrame:

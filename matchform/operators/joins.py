@@ -56,14 +56,14 @@ def opponent_values(
     """
     keyed = df.filter(F.col(pair).isNotNull())
     unkeyed = df.filter(F.col(pair).isNull())
-    w = Window.partitionBy(pair).orderBy(*order)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size = F.count(F.lit(1)).over(whole)
-    first = F.row_number().over(w) == 1
-    copied = {
-        out: F.when(size == 2, F.when(first, F.lead(src).over(w)).otherwise(F.lag(src).over(w)))
+    w = f"PARTITION BY `{pair}` ORDER BY {', '.join(f'`{c}`' for c in order)}"
+    size = f"count(1) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    first = f"row_number() OVER ({w}) = 1"
+    copied = [
+        f"CASE WHEN {size} = 2 THEN (CASE WHEN {first} THEN lead(`{src}`) OVER ({w}) "
+        f"ELSE lag(`{src}`) OVER ({w}) END) END AS `{out}`"
         for src, out in columns.items()
-    }
-    paired = keyed.withColumns(copied)
-    nulls = {out: F.lit(None).cast(df.schema[src].dataType) for src, out in columns.items()}
-    return paired.unionByName(unkeyed.withColumns(nulls))
+    ]
+    paired = keyed.selectExpr("*", *copied)
+    nulls = [f"CAST(NULL AS {df.schema[src].dataType.simpleString()}) AS `{out}`" for src, out in columns.items()]
+    return paired.unionByName(unkeyed.selectExpr("*", *nulls))

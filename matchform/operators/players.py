@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchform.functions.columns import season_of
-from matchform.operators.windows import RunningSpec, month_block, running
+from matchform.operators.windows import RunningSpec, month_block, order_sql, running
 
 SUBSTITUTE_ORDER = 17
 
@@ -90,7 +90,7 @@ def start_streaks(rosters: DataFrame) -> DataFrame:
     tm = match_days(rosters).withColumn("_block", month_block(F.col("match_day")))
     spec = RunningSpec(
         group=("team_id", "season"),
-        order=[F.col("match_day"), F.col("matchId")],
+        order=[order_sql("match_day"), order_sql("matchId")],
         block="_block",
         prefix="_tm_",
     )

@@ -10,6 +10,9 @@ Every feature is a function of strictly earlier rows of the same group
   non-decreasing in the order.  A small table of per-block totals and last-n
   tails gives each block the sums of all earlier blocks, joined back on
   (group, block).  A hot group is then spread over one task per block.
+
+Expressions are written as SQL text, so a plan with dozens of window columns
+is built with a few calls into the JVM.
 """
 
 from __future__ import annotations
@@ -17,16 +20,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-UNBOUNDED = Window.unboundedPreceding
+EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass(frozen=True)
 class RunningSpec:
     """What to accumulate over earlier rows of each group.
 
+    ``order`` holds SQL sort keys such as ``"datetime ASC NULLS FIRST"``.
     ``sums`` get ``<prefix>sum_<c>`` (sum of non-null earlier values, 0 when
     there are none), ``lasts`` get ``<prefix>last_<c>`` (sum over at most
     ``n`` immediately earlier rows), and every row gets ``<prefix>before``,
@@ -34,7 +39,7 @@ class RunningSpec:
     """
 
     group: Sequence[str]
-    order: Sequence[Column]
+    order: Sequence[str]
     sums: Sequence[str] = ()
     lasts: Sequence[str] = ()
     n: int = 3
@@ -42,14 +47,12 @@ class RunningSpec:
     block: str | None = None
 
 
-def _names(spec: RunningSpec):
-    p = spec.prefix
-    return (
-        {c: f"{p}sum_{c}" for c in spec.sums},
-        {c: f"{p}last_{c}" for c in spec.lasts},
-        f"{p}before",
-        f"{p}position",
-    )
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _cols(names) -> str:
+    return ", ".join(_q(c) for c in names)
 
 
 def running(df: DataFrame, spec: RunningSpec) -> DataFrame:
@@ -60,86 +63,86 @@ def running(df: DataFrame, spec: RunningSpec) -> DataFrame:
 
 
 def _running_single(df: DataFrame, spec: RunningSpec) -> DataFrame:
-    sums, lasts, before, position = _names(spec)
-    w = Window.partitionBy(*spec.group).orderBy(*spec.order)
-    earlier = w.rowsBetween(UNBOUNDED, -1)
-    recent = w.rowsBetween(-spec.n, -1)
-    cols = {position: F.row_number().over(w).cast("int")}
-    cols[before] = (F.col(position) - 1).cast("bigint")
-    for c, name in sums.items():
-        cols[name] = F.coalesce(F.sum(c).over(earlier), F.lit(0))
-    for c, name in lasts.items():
-        cols[name] = F.coalesce(F.sum(c).over(recent), F.lit(0))
-    # row_number must exist before 'before' refers to it.
-    out = df.withColumn(position, cols.pop(position))
-    return out.withColumns(cols)
+    p, n = spec.prefix, spec.n
+    group = _cols(spec.group)
+    position = f"{p}position"
+    # Sort once for the position; every other window orders by it alone.
+    ordered = df.selectExpr(
+        "*", f"CAST(row_number() OVER (PARTITION BY {group} ORDER BY {', '.join(spec.order)}) AS INT) AS {position}"
+    )
+    w = f"PARTITION BY {group} ORDER BY {position}"
+    exprs = [f"CAST({position} - 1 AS BIGINT) AS {p}before"]
+    exprs += [f"coalesce(sum({_q(c)}) OVER ({w} {EARLIER}), 0) AS {p}sum_{c}" for c in spec.sums]
+    exprs += [
+        f"coalesce(sum({_q(c)}) OVER ({w} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING), 0) AS {p}last_{c}"
+        for c in spec.lasts
+    ]
+    return ordered.selectExpr("*", *exprs)
 
 
 def _running_blocked(df: DataFrame, spec: RunningSpec) -> DataFrame:
-    sums, lasts, before, position = _names(spec)
     p, n = spec.prefix, spec.n
     keys = [*spec.group, spec.block]
-    w = Window.partitionBy(*keys).orderBy(*spec.order)
+    keys_sql = _cols(keys)
     pos, cnt = f"{p}pos", f"{p}cnt"
 
-    # 1. Inside each (group, block): earlier-in-block sums and last-n sums.
-    whole = w.rowsBetween(UNBOUNDED, Window.unboundedFollowing)
-    inner = {pos: F.row_number().over(w) - 1, cnt: F.count(F.lit(1)).over(whole)}
-    for c in spec.sums:
-        inner[f"{p}in_{c}"] = F.sum(c).over(w.rowsBetween(UNBOUNDED, -1))
-    for c in spec.lasts:
-        inner[f"{p}inlast_{c}"] = F.sum(c).over(w.rowsBetween(-n, -1))
-    rows = df.withColumns(inner)
+    # 1. Inside each (group, block): position (one sort by the full order),
+    #    then earlier-in-block sums and last-n sums ordered by position.
+    ordered = df.selectExpr(
+        "*", f"row_number() OVER (PARTITION BY {keys_sql} ORDER BY {', '.join(spec.order)}) - 1 AS {pos}"
+    )
+    wp = f"PARTITION BY {keys_sql} ORDER BY {pos}"
+    inner = [f"count(1) OVER ({wp} {WHOLE}) AS {cnt}"]
+    inner += [f"sum({_q(c)}) OVER ({wp} {EARLIER}) AS {p}in_{c}" for c in spec.sums]
+    inner += [f"sum({_q(c)}) OVER ({wp} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING) AS {p}inlast_{c}" for c in spec.lasts]
+    rows = ordered.selectExpr("*", *inner)
 
     # 2. Per block: row count, totals (from its last row) and its last n rows.
-    tail_fields = [F.col(pos).alias("pos")] + [F.col(c).alias(c) for c in spec.lasts]
-    block_aggs = [F.max(cnt).alias(f"{p}rows")]
-    for c in spec.sums:
-        total = F.coalesce(F.col(f"{p}in_{c}"), F.lit(0)) + F.coalesce(F.col(c), F.lit(0))
-        block_aggs.append(F.max_by(total, F.col(pos)).alias(f"{p}tot_{c}"))
-    block_aggs.append(F.array_sort(F.collect_list(F.struct(*tail_fields))).alias(f"{p}tail"))
-    blocks = rows.filter(F.col(pos) >= F.col(cnt) - n).groupBy(*keys).agg(*block_aggs)
+    tail = ", ".join([f"{pos} AS pos"] + [f"{_q(c)} AS {_q(c)}" for c in spec.lasts])
+    aggs = [F.expr(f"max({cnt}) AS {p}rows")]
+    aggs += [
+        F.expr(f"max_by(coalesce({p}in_{c}, 0) + coalesce({_q(c)}, 0), {pos}) AS {p}tot_{c}") for c in spec.sums
+    ]
+    aggs.append(F.expr(f"array_sort(collect_list(struct({tail}))) AS {p}tail"))
+    blocks = rows.filter(f"{pos} >= {cnt} - {n}").groupBy(*keys).agg(*aggs)
 
     # 3. Per group, in block order: totals of all earlier blocks and the last
     #    n rows before the block.  One row per block, so groups stay small.
-    wg = Window.partitionBy(*spec.group).orderBy(spec.block)
-    prior = wg.rowsBetween(UNBOUNDED, -1)
-    carry = F.flatten(F.collect_list(F.col(f"{p}tail")).over(wg.rowsBetween(-n, -1)))
-    offsets = {f"{p}prior_rows": F.coalesce(F.sum(f"{p}rows").over(prior), F.lit(0))}
-    for c in spec.sums:
-        offsets[f"{p}prior_{c}"] = F.coalesce(F.sum(f"{p}tot_{c}").over(prior), F.lit(0))
-    offsets[f"{p}carry"] = carry
-    blocks = blocks.withColumns(offsets).select(*keys, *offsets.keys())
+    wg = f"PARTITION BY {_cols(spec.group)} ORDER BY {_q(spec.block)}"
+    offsets = [f"coalesce(sum({p}rows) OVER ({wg} {EARLIER}), 0) AS {p}prior_rows"]
+    offsets += [f"coalesce(sum({p}tot_{c}) OVER ({wg} {EARLIER}), 0) AS {p}prior_{c}" for c in spec.sums]
+    offsets.append(f"flatten(collect_list({p}tail) OVER ({wg} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)) AS {p}carry")
+    blocks = blocks.selectExpr(*[_q(k) for k in keys], *offsets)
 
     # 4. Join the offsets back and combine.
     out = rows.join(blocks, keys, "left")
-    final = {
-        before: (F.col(f"{p}prior_rows") + F.col(pos)).cast("bigint"),
-        position: (F.col(f"{p}prior_rows") + F.col(pos) + 1).cast("int"),
-    }
-    for c, name in sums.items():
-        final[name] = F.col(f"{p}prior_{c}") + F.coalesce(F.col(f"{p}in_{c}"), F.lit(0))
-    carry_col = F.col(f"{p}carry")
-    need = F.lit(n) - F.col(pos)
-    start = F.greatest(F.size(carry_col) - need + 1, F.lit(1))
-    for c, name in lasts.items():
-        kind = "double" if df.schema[c].dataType.typeName() in ("double", "float", "decimal") else "bigint"
-        from_carry = F.aggregate(F.slice(carry_col, start, need), F.lit(0).cast(kind), _adder(c, kind))
-        within = F.coalesce(F.col(f"{p}inlast_{c}"), F.lit(0))
-        final[name] = F.when(F.col(pos) < n, within + from_carry).otherwise(within)
-    internal = [pos, cnt, f"{p}carry", f"{p}prior_rows"]
-    internal += [f"{p}in_{c}" for c in spec.sums] + [f"{p}prior_{c}" for c in spec.sums]
-    internal += [f"{p}inlast_{c}" for c in spec.lasts]
-    return out.withColumns(final).drop(*internal)
-
-
-def _adder(field: str, kind: str):
-    def add(acc, x):
-        return acc + F.coalesce(x[field], F.lit(0)).cast(kind)
-
-    return add
+    final = [
+        f"CAST({p}prior_rows + {pos} AS BIGINT) AS {p}before",
+        f"CAST({p}prior_rows + {pos} + 1 AS INT) AS {p}position",
+    ]
+    final += [f"{p}prior_{c} + coalesce({p}in_{c}, 0) AS {p}sum_{c}" for c in spec.sums]
+    for c in spec.lasts:
+        kind = "DOUBLE" if df.schema[c].dataType.typeName() in ("double", "float") else "BIGINT"
+        need = f"({n} - {pos})"
+        start = f"greatest(size({p}carry) - {need} + 1, 1)"
+        carry_sum = (
+            f"aggregate(slice({p}carry, {start}, {need}), CAST(0 AS {kind}), "
+            f"(acc, x) -> acc + CAST(coalesce(x.{_q(c)}, 0) AS {kind}))"
+        )
+        within = f"coalesce({p}inlast_{c}, 0)"
+        final.append(f"CASE WHEN {pos} < {n} THEN {within} + {carry_sum} ELSE {within} END AS {p}last_{c}")
+    internal = {pos, cnt, f"{p}carry", f"{p}prior_rows"}
+    internal |= {f"{p}in_{c}" for c in spec.sums} | {f"{p}prior_{c}" for c in spec.sums}
+    internal |= {f"{p}inlast_{c}" for c in spec.lasts}
+    kept = [_q(c) for c in out.columns if c not in internal]
+    return out.selectExpr(*kept, *final)
 
 
 def month_block(ts: Column) -> Column:
     """The block of a row for the blocked plan: the month of its kick-off."""
     return F.date_trunc("month", ts)
+
+
+def order_sql(column: str, nulls_last: bool = False) -> str:
+    """An ascending SQL sort key for ``column``."""
+    return f"{_q(column)} ASC NULLS {'LAST' if nulls_last else 'FIRST'}"
