@@ -206,7 +206,11 @@ def local_epoch(net, X, y, batch, optimizer, seed, l2=0.0):
 
 @dataclass
 class Blocks:
-    """Training rows cached as one (X, y, is_test) NumPy block per partition."""
+    """Training rows cached as one (X, y, role) NumPy block per partition.
+
+    ``role`` is 0 for training rows, 1 for test rows and 2 for validation
+    rows (used only to decide when to stop).
+    """
 
     rdd: object
     rows: int
@@ -226,8 +230,8 @@ def to_blocks(df: DataFrame, features, label, test_flag=None, rows_per_block=500
         data = np.array([list(r) for r in it], dtype=float).reshape(-1, len(cols))
         X = data[:, :nf]
         y = data[:, nf]
-        t = data[:, nf + 1].astype(bool) if has_flag else np.zeros(len(y), dtype=bool)
-        yield X, y, t
+        role = data[:, nf + 1].astype(int) if has_flag else np.zeros(len(y), dtype=int)
+        yield X, y, role
 
     rdd = df.select(*cols).repartition(parts).rdd.mapPartitions(pack).persist()
     return Blocks(rdd, rows, parts)
@@ -248,10 +252,10 @@ def standardiser(df: DataFrame, features):
 # ---------------------------------------------------------------- training
 
 
-def _metrics(net, X, y, t):
-    """Sums per block: train loss, train rows, train hits, test hits, test rows, test loss."""
-    tr, te = ~t, t
-    out = np.zeros(6)
+def _metrics(net, X, y, role):
+    """Sums per block: train loss, rows, hits; test hits, rows, loss; validation loss, rows."""
+    tr, te, va = role == 0, role == 1, role == 2
+    out = np.zeros(8)
     if tr.any():
         loss, _ = net.loss_and_grad(X[tr], y[tr], with_grad=False)
         out[0] = loss
@@ -262,6 +266,10 @@ def _metrics(net, X, y, t):
         out[4] = te.sum()
         loss, _ = net.loss_and_grad(X[te], y[te], with_grad=False)
         out[5] = loss
+    if va.any():
+        loss, _ = net.loss_and_grad(X[va], y[va], with_grad=False)
+        out[6] = loss
+        out[7] = va.sum()
     return out
 
 
@@ -276,35 +284,37 @@ def _hits(net, X, y):
 
 def _history_row(epoch, m):
     return {
-        "epoch": epoch,
-        "train_loss": m[0] / max(m[1], 1),
-        "train_acc": m[2] / max(m[1], 1),
-        "test_acc": m[3] / max(m[4], 1) if m[4] else float("nan"),
-        "test_loss": m[5] / max(m[4], 1) if m[4] else float("nan"),
+        "epoch": int(epoch),
+        "train_loss": float(m[0] / max(m[1], 1)),
+        "train_acc": float(m[2] / max(m[1], 1)),
+        "test_acc": float(m[3] / max(m[4], 1)) if m[4] else float("nan"),
+        "test_loss": float(m[5] / max(m[4], 1)) if m[4] else float("nan"),
+        "stop_loss": float(m[6] / m[7]) if m[7] else float(m[0] / max(m[1], 1)),
     }
 
 
 def fit_local(blocks: Blocks, net: Network, epochs, batch, make_optimizer, seed=0, l2=0.0, tol=None, patience=10):
     """Mini-batch training with per-round model averaging; returns (net, history).
 
-    With ``tol``, training stops once the training loss has not improved by
-    ``tol`` for ``patience`` rounds.  History holds the metrics after every
-    round.
+    With ``tol``, training stops once the stopping loss (validation rows'
+    loss when there are any, else the training loss) has not improved by
+    ``tol`` for ``patience`` rounds, and the best weights seen are returned.
+    History holds the metrics after every round.
     """
     if blocks.partitions == 1:
         def run(it):
-            for X, y, t in it:
-                yield _fit_local_in_task(X, y, t, net, epochs, batch, make_optimizer, seed, l2, tol, patience)
+            for X, y, role in it:
+                yield _fit_local_in_task(X, y, role, net, epochs, batch, make_optimizer, seed, l2, tol, patience)
         result = blocks.rdd.mapPartitions(run).collect()[0]
         return Network.from_json(result[0]), result[1]
     history = []
-    best, stale = math.inf, 0
+    stopper = _Stopper(tol, patience)
     for epoch in range(1, epochs + 1):
         current = net
 
         def round_(index, it, current=current, epoch=epoch):
-            for X, y, t in it:
-                tr = ~t
+            for X, y, role in it:
+                tr = role == 0
                 opt = make_optimizer()
                 fitted = local_epoch(current, X[tr], y[tr], batch, opt, seed * 100003 + epoch * 1009 + index, l2)
                 yield int(tr.sum()), fitted.flat() * tr.sum()
@@ -313,32 +323,40 @@ def fit_local(blocks: Blocks, net: Network, epochs, batch, make_optimizer, seed=
         net = net.with_flat(sum(v for _, v in parts) / max(total, 1))
         m = blocks.rdd.map(lambda b, net=net: _metrics(net, *b)).reduce(lambda a, b: a + b)
         history.append(_history_row(epoch, m))
-        if tol is not None:
-            if history[-1]["train_loss"] < best - tol:
-                best, stale = history[-1]["train_loss"], 0
-            else:
-                stale += 1
-                if stale >= patience:
-                    break
-    return net, history
+        if stopper.done(history[-1]["stop_loss"], net):
+            break
+    return (stopper.best if stopper.best is not None else net), history
+
+
+class _Stopper:
+    """Early stopping on a loss, remembering the best weights."""
+
+    def __init__(self, tol, patience):
+        self.tol, self.patience = tol, patience
+        self.best_loss, self.best, self.stale = math.inf, None, 0
+
+    def done(self, loss, net):
+        if self.tol is None:
+            return False
+        if loss < self.best_loss - self.tol:
+            self.best_loss, self.best, self.stale = loss, net, 0
+            return False
+        self.stale += 1
+        return self.stale >= self.patience
 
 
-def _fit_local_in_task(X, y, t, net, epochs, batch, make_optimizer, seed, l2, tol, patience):
+def _fit_local_in_task(X, y, role, net, epochs, batch, make_optimizer, seed, l2, tol, patience):
     history = []
-    best, stale = math.inf, 0
-    tr = ~t
+    stopper = _Stopper(tol, patience)
+    tr = role == 0
     opt = make_optimizer()
     for epoch in range(1, epochs + 1):
         net = local_epoch(net, X[tr], y[tr], batch, opt, seed * 100003 + epoch * 1009, l2)
-        history.append(_history_row(epoch, _metrics(net, X, y, t)))
-        if tol is not None:
-            if history[-1]["train_loss"] < best - tol:
-                best, stale = history[-1]["train_loss"], 0
-            else:
-                stale += 1
-                if stale >= patience:
-                    break
-    return net.to_json(), history
+        history.append(_history_row(epoch, _metrics(net, X, y, role)))
+        if stopper.done(history[-1]["stop_loss"], net):
+            break
+    final = stopper.best if stopper.best is not None else net
+    return final.to_json(), history
 
 
 def fit_full_batch(blocks: Blocks, net: Network, steps, rate, record_every=100):
@@ -374,7 +392,7 @@ def _full_batch_in_task(X, y, net, steps, rate, record_every):
     for step in range(steps + 1):
         loss, grads = net.loss_and_grad(X, y)
         if step % record_every == 0 or step == steps:
-            costs.append((step, loss / n))
+            costs.append((step, float(loss / n)))
         if step < steps:
             net = net.with_flat(net.flat() - rate * _flat_grad(grads) / n)
     return net.to_json(), costs

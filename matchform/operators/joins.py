@@ -51,19 +51,18 @@ def opponent_values(
     """Copy ``columns`` (source -> output name) from the other row of the pair.
 
     A value is copied only when exactly two rows share a non-NULL ``pair``
-    key; otherwise the outputs are NULL.  Rows with a NULL key skip the
-    shuffle entirely, so they never pile up in one partition.
+    key; otherwise the outputs are NULL.  Rows with a NULL key are spread
+    over their own groups by a hash of the row, so they never pile up in one
+    partition, and they can never be paired.
     """
-    keyed = df.filter(F.col(pair).isNotNull())
-    unkeyed = df.filter(F.col(pair).isNull())
-    w = f"PARTITION BY `{pair}` ORDER BY {', '.join(f'`{c}`' for c in order)}"
+    spread = "xxhash64(" + ", ".join(f"`{c}`" for c in df.columns) + ")"
+    part = f"`{pair}` IS NULL, coalesce(`{pair}`, {spread})"
+    w = f"PARTITION BY {part} ORDER BY {', '.join(f'`{c}`' for c in order)}"
     size = f"count(1) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     first = f"row_number() OVER ({w}) = 1"
     copied = [
-        f"CASE WHEN {size} = 2 THEN (CASE WHEN {first} THEN lead(`{src}`) OVER ({w}) "
+        f"CASE WHEN `{pair}` IS NOT NULL AND {size} = 2 THEN (CASE WHEN {first} THEN lead(`{src}`) OVER ({w}) "
         f"ELSE lag(`{src}`) OVER ({w}) END) END AS `{out}`"
         for src, out in columns.items()
     ]
-    paired = keyed.selectExpr("*", *copied)
-    nulls = [f"CAST(NULL AS {df.schema[src].dataType.simpleString()}) AS `{out}`" for src, out in columns.items()]
-    return paired.unionByName(unkeyed.selectExpr("*", *nulls))
+    return df.selectExpr("*", *copied)

@@ -53,9 +53,23 @@ class QualityGateError(RuntimeError):
 # ------------------------------------------------------------------ rows
 
 
-def training_examples(spark: SparkSession, root: str, leagues=None, seasons=None) -> DataFrame:
+def stored_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table written once to a fresh work folder and read back.
+
+    Jobs that read the table several times (splits, fits, iterations) use
+    this copy, so the feature plan runs once and later stages start from a
+    short lineage.
+    """
+    table = feature_table(spark, root)
+    path = new_work_dir(spark, "features")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def training_examples(spark: SparkSession, root: str, leagues=None, seasons=None, table: DataFrame | None = None) -> DataFrame:
     """Model rows of the recent-form preset: six form features, side slots and label."""
-    rows = PR.model_rows(feature_table(spark, root), PR.FORM_FEATURES, leagues, seasons)
+    table = feature_table(spark, root) if table is None else table
+    rows = PR.model_rows(table, PR.FORM_FEATURES, leagues, seasons)
     return rows.select(
         "team_id", "datetime", "matchId", "league", "season", *PR.FORM_FEATURES, *PR.SIDE_SLOTS, "label"
     )
@@ -63,21 +77,21 @@ def training_examples(spark: SparkSession, root: str, leagues=None, seasons=None
 
 def train_test_assignment(spark: SparkSession, root: str, seed: int = 42, train: float = 0.8) -> DataFrame:
     """80/20 split of the model rows by match, exact in size and reproducible by seed."""
-    rows = training_examples(spark, root)
+    rows = training_examples(spark, root, table=stored_feature_table(spark, root))
     out = PR.exact_split(rows, PR.unit_key(), seed, PR.train_test_counts(train), ["train", "test"])
     return out.select("team_id", "datetime", "matchId", "split")
 
 
 def train_val_test_assignment(spark: SparkSession, root: str, seed: int = 23) -> DataFrame:
     """80/10/10 split of the model rows by match; held-out sizes round up."""
-    rows = training_examples(spark, root)
+    rows = training_examples(spark, root, table=stored_feature_table(spark, root))
     out = PR.exact_split(rows, PR.unit_key(), seed, PR.train_val_test_counts(), ["train", "validation", "test"])
     return out.select("team_id", "datetime", "matchId", "split")
 
 
 def feature_preprocessing(spark: SparkSession, root: str, last_fit_season: int = FIT_SEASON_LAST) -> DataFrame:
     """Impute, scale and encode the form features, fitted on seasons up to ``last_fit_season``."""
-    table = feature_table(spark, root).persist()
+    table = stored_feature_table(spark, root)
     role = F.when(F.col("season") <= last_fit_season, "fit").otherwise("apply")
     fitted = PR.fit_preprocessing(table.filter(role == "fit"), PR.FORM_FEATURES)
     out = table.select(
@@ -252,7 +266,7 @@ def network_score_column(net: NN.Network, inputs) -> F.Column:
 
 def _split_rows(spark: SparkSession, root: str, numeric, seed: int) -> DataFrame:
     """Labelled feature rows with complete ``numeric`` inputs, split 80/20 by match."""
-    rows = PR.model_rows(feature_table(spark, root), numeric).filter(F.col("label").isNotNull())
+    rows = PR.model_rows(stored_feature_table(spark, root), numeric).filter(F.col("label").isNotNull())
     split = PR.exact_split(rows, PR.unit_key(), seed, PR.train_test_counts(0.8), ["train", "test"])
     return split.withColumn("_test", (F.col("split") == "test").cast("int"))
 
@@ -337,7 +351,7 @@ PRESETS = {
 
 def outcome_preset_comparison(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     """Train the outcome network under both feature presets on one split and compare accuracy."""
-    table = feature_table(spark, root).persist()
+    table = stored_feature_table(spark, root)
     rows = PR.model_rows(table, []).filter(F.col("label").isNotNull())
     split = PR.exact_split(rows, PR.unit_key(), seed, PR.train_test_counts(0.8), ["train", "test"])
     split = split.withColumn("_test", (F.col("split") == "test").cast("int")).persist()
@@ -349,22 +363,25 @@ def outcome_preset_comparison(spark: SparkSession, root: str, seed: int = 7) ->
         )
         results.append((name, int(n), float(history[-1]["train_acc"]), float(history[-1]["test_acc"])))
     split.unpersist()
-    table.unpersist()
     return spark.createDataFrame(results, "preset string, rows bigint, train_acc double, test_acc double")
 
 
 def _goal_split(spark: SparkSession, root: str, seed: int) -> DataFrame:
+    """Goal rows split 80/20; a tenth of the training rows is set aside to decide when to stop."""
     rows = goal_rows(spark, root)
-    unit = F.concat_ws("|", *[F.col(c).cast("string") for c in ("team_id", "datetime", "h_a", "scored", "missed", "deep", "npxG", "xG", "xGA", "ppda_att", "ppda_def")])
+    keys = ("team_id", "datetime", "h_a", "scored", "missed", "deep", "npxG", "xG", "xGA", "ppda_att", "ppda_def")
+    unit = F.concat_ws("|", *[F.col(c).cast("string") for c in keys])
     split = PR.exact_split(rows, unit, seed, PR.train_test_counts(0.8), ["train", "test"])
-    return split.withColumn("_test", (F.col("split") == "test").cast("int"))
+    held = F.pmod(F.xxhash64(F.lit(seed + 1), unit), F.lit(10)) == 0
+    role = F.when(F.col("split") == "test", 1).when(held, 2).otherwise(0)
+    return split.withColumn("_test", role)
 
 
 def _r2_by_split(blocks: NN.Blocks, net: NN.Network):
     def sums(b):
-        X, y, t = b
+        X, y, role = b
         out = []
-        for mask in (~t, t):
+        for mask in (role != 1, role == 1):
             yy = y[mask]
             p = net.predict(X[mask]) if mask.any() else yy
             out += [float(mask.sum()), float(yy.sum()), float((yy * yy).sum()), float(((yy - p) ** 2).sum())]
@@ -375,7 +392,7 @@ def _r2_by_split(blocks: NN.Blocks, net: NN.Network):
     for k in (0, 4):
         n, sy, syy, sse = s[k : k + 4]
         sst = syy - sy * sy / n if n else 0.0
-        res.append((int(n), 1.0 - sse / sst if sst > 0 else None))
+        res.append((int(n), float(1.0 - sse / sst) if sst > 0 else None))
     return res
 
 
