@@ -78,3 +78,73 @@ def score_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     rosters = loads.load_rosters(read_table(spark, root, "rosters")).rows
     teams = loads.team_rows(read_table(spark, root, "team_matches"))
     return Q.score_checks(rosters, teams)
+
+
+# Snapshot fields compared with roster totals: (snapshot column, roster column).
+SNAPSHOT_FIELDS = [
+    ("games", "appearances"),
+    ("time", "minutes"),
+    ("goals", "goals"),
+    ("assists", "assists"),
+    ("shots", "shots"),
+    ("key_passes", "key_passes"),
+    ("yellow_cards", "yellow_cards"),
+    ("red_cards", "red_cards"),
+    ("xG", "xG"),
+    ("xA", "xA"),
+]
+
+
+def player_snapshot_reconciliation(spark: SparkSession, root: str, tolerance: float = 1e-6) -> DataFrame:
+    """Stored player season snapshots against totals rebuilt from match rosters.
+
+    Roster rows take the league of their team's history row on the same
+    day, so cup matches stay out of league snapshots.  One row per
+    (league, season, player, field) that differs by more than ``tolerance``,
+    or per player present on one side only (field 'row').
+    """
+    rosters = loads.load_rosters(read_table(spark, root, "rosters")).rows
+    teams = loads.team_rows(read_table(spark, root, "team_matches")).select("team_id", "match_date", "league").distinct()
+    with_league = rosters.join(teams, ["team_id", "match_date"])
+    season = C.season_of(F.col("match_date"))
+    rebuilt = with_league.withColumn("season", season).groupBy("league", "season", F.col("player_id").alias("id")).agg(
+        F.count(F.lit(1)).cast("double").alias("appearances"),
+        F.sum("time").cast("double").alias("minutes"),
+        F.sum("goals").cast("double").alias("goals"),
+        F.sum("assists").cast("double").alias("assists"),
+        F.sum("shots").cast("double").alias("shots"),
+        F.sum("key_passes").cast("double").alias("key_passes"),
+        F.sum("yellow_card").cast("double").alias("yellow_cards"),
+        F.sum("red_card").cast("double").alias("red_cards"),
+        F.coalesce(F.sum("xG"), F.lit(0.0)).alias("xG"),
+        F.coalesce(F.sum("xA"), F.lit(0.0)).alias("xA"),
+    )
+    stored = read_table(spark, root, "player_seasons").dropDuplicates(["league", "season", "id"])
+    stored = stored.select(
+        "league", "season", "id", "player_name", *[F.col(s).cast("double").alias(f"_s_{s}") for s, _ in SNAPSHOT_FIELDS]
+    )
+    # Snapshots cover league matches only: leave out leagues that have none.
+    leagues = stored.select("league").distinct()
+    rebuilt = rebuilt.join(leagues, "league", "left_semi")
+    both = stored.join(rebuilt.withColumn("_r", F.lit(True)), ["league", "season", "id"], "full")
+    pairs = [
+        F.struct(F.lit(s).alias("field"), F.col(f"_s_{s}").alias("stored"), F.col(r).alias("rebuilt"))
+        for s, r in SNAPSHOT_FIELDS
+    ]
+    whole = F.struct(
+        F.lit("row").alias("field"),
+        F.when(F.col("player_name").isNotNull(), F.lit(1.0)).alias("stored"),
+        F.when(F.col("_r"), F.lit(1.0)).alias("rebuilt"),
+    )
+    long = both.select("league", "season", "id", "player_name", F.inline(F.array(whole, *pairs)))
+    one_side = F.col("field") == "row"
+    differs = (
+        F.when(one_side, F.col("stored").isNull() | F.col("rebuilt").isNull())
+        .otherwise(F.col("stored").isNotNull() & F.col("rebuilt").isNotNull() & (F.abs(F.col("stored") - F.col("rebuilt")) > tolerance))
+    )
+    status = (
+        F.when(one_side & F.col("stored").isNull(), "missing_in_snapshot")
+        .when(one_side & F.col("rebuilt").isNull(), "missing_in_rosters")
+        .otherwise("differs")
+    )
+    return long.filter(differs).select("league", "season", "id", "player_name", "field", "stored", "rebuilt", status.alias("status"))
