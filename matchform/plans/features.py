@@ -21,9 +21,19 @@ def _rosters(spark: SparkSession, root: str) -> DataFrame:
     return loads.load_rosters(read_table(spark, root, "rosters")).rows
 
 
+def roster_days(spark: SparkSession, root: str) -> DataFrame:
+    """(matchId, team_id, match_date) of every stored roster row.
+
+    Copies need no removal here: match days are minimums and team-match
+    pairs are distinct by construction, so only three columns are read.
+    """
+    raw = read_table(spark, root, "rosters").select("matchId", "team_id", "date")
+    return raw.select("matchId", "team_id", loads.C.roster_date(F.col("date")).alias("match_date"))
+
+
 def team_rows_with_ids(spark: SparkSession, root: str) -> DataFrame:
     """Distinct typed team rows with the roster match id of the same team and day."""
-    return J.attach_match_id(_team_rows(spark, root), _rosters(spark, root))
+    return J.attach_match_id(_team_rows(spark, root), roster_days(spark, root))
 
 
 def team_match_load(spark: SparkSession, root: str) -> DataFrame:
@@ -38,9 +48,7 @@ def roster_load(spark: SparkSession, root: str) -> DataFrame:
 
 def roster_match_keys(spark: SparkSession, root: str) -> DataFrame:
     """The teams and earliest date of every match found in the rosters."""
-    raw = read_table(spark, root, "rosters").select("matchId", "team_id", "date")
-    typed = raw.withColumn("match_date", loads.C.roster_date(F.col("date")))
-    return J.roster_match_keys(typed)
+    return J.roster_match_keys(roster_days(spark, root))
 
 
 def team_match_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -113,5 +121,5 @@ def feature_table_build(spark: SparkSession, root: str, out: str | None = None)
 def as_written_features(spark: SparkSession, root: str) -> DataFrame:
     """The feature table exactly as the original code computes it, misalignments included."""
     rows = loads.load_team_matches(read_table(spark, root, "team_matches")).rows
-    with_ids = J.attach_match_id(rows, _rosters(spark, root))
+    with_ids = J.attach_match_id(rows, roster_days(spark, root))
     return FT.as_written_feature_table(with_ids)
