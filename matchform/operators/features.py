@@ -169,16 +169,16 @@ def build_feature_table(rows_with_ids: DataFrame, n: int = 3, blocked: bool = Tr
 
 
 def as_written_feature_table(rows_with_ids: DataFrame, first_season: int = 2014, last_season: int = 2021) -> DataFrame:
-    """The feature table as the original pandas code really computes it.
+    """The feature table as the legacy pandas implementation computed it.
 
-    The original sorts by match day, accumulates post-match values (the
+    That implementation sorts by match day, accumulates post-match values (the
     row's own result included), then shifts them with a label-aligned
     assignment that does not move anything: a season's first row gets 0,
     rows 2 to k-2 keep their own post-match value and the last two rows get
     NULL.  Its opponent columns copy the row's own value, NULL when the row
     has no match id.  Only seasons ``first_season``..``last_season`` get
     features; running sums carry a missing input as NULL on that row.
-    Stored copies are kept, as the original never removes them.
+    Stored copies are kept, as that implementation never removed them.
     """
     w = Window.partitionBy(*SEASON).orderBy(
         F.col("match_date"), *[F.col(c) for c in ("datetime", "h_a", "scored", "missed")]

@@ -119,7 +119,7 @@ def feature_table_build(spark: SparkSession, root: str, out: str | None = None)
 
 
 def as_written_features(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table exactly as the original code computes it, misalignments included."""
+    """The feature table as the legacy pandas implementation computed it, misalignments included."""
     rows = loads.load_team_matches(read_table(spark, root, "team_matches")).rows
     with_ids = J.attach_match_id(rows, roster_days(spark, root))
     return FT.as_written_feature_table(with_ids)
