@@ -145,16 +145,23 @@ def squad_leaders(rosters: DataFrame) -> DataFrame:
     best_after = cum.groupBy("team_id", "season", "match_day", "matchId").agg(
         F.max("cg").alias("bg"), F.max("ca").alias("ba")
     )
-    wt = Window.partitionBy("team_id", "season").orderBy("match_day", "matchId").rowsBetween(
-        Window.unboundedPreceding, -1
+    # Running maximum over the team's earlier matches, split by month so a
+    # team with very many matches is spread over many tasks.
+    spec = RunningSpec(
+        group=("team_id", "season"),
+        order=[order_sql("match_day"), order_sql("matchId")],
+        maxes=["bg", "ba"],
+        block="_block",
+        prefix="_sq_",
     )
-    out = best_after.withColumns(
-        {
-            "top_goals": F.coalesce(F.max("bg").over(wt), F.lit(0)).cast("bigint"),
-            "top_assists": F.coalesce(F.max("ba").over(wt), F.lit(0)).cast("bigint"),
-        }
+    ran = running(best_after.withColumn("_block", month_block(F.col("match_day"))), spec)
+    return ran.select(
+        "matchId",
+        "team_id",
+        F.col("match_day").alias("match_date"),
+        F.coalesce(F.col("_sq_max_bg"), F.lit(0)).cast("bigint").alias("top_goals"),
+        F.coalesce(F.col("_sq_max_ba"), F.lit(0)).cast("bigint").alias("top_assists"),
     )
-    return out.select("matchId", "team_id", F.col("match_day").alias("match_date"), "top_goals", "top_assists")
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

@@ -34,7 +34,8 @@ class RunningSpec:
     ``order`` holds SQL sort keys such as ``"datetime ASC NULLS FIRST"``.
     ``sums`` get ``<prefix>sum_<c>`` (sum of non-null earlier values, 0 when
     there are none), ``lasts`` get ``<prefix>last_<c>`` (sum over at most
-    ``n`` immediately earlier rows), and every row gets ``<prefix>before``,
+    ``n`` immediately earlier rows), ``maxes`` get ``<prefix>max_<c>``
+    (largest earlier value, NULL when none), and every row gets ``<prefix>before``,
     the number of earlier rows, and ``<prefix>position`` (1-based).
     """
 
@@ -42,6 +43,7 @@ class RunningSpec:
     order: Sequence[str]
     sums: Sequence[str] = ()
     lasts: Sequence[str] = ()
+    maxes: Sequence[str] = ()
     n: int = 3
     prefix: str = "_run_"
     block: str | None = None
@@ -77,6 +79,7 @@ def _running_single(df: DataFrame, spec: RunningSpec) -> DataFrame:
         f"coalesce(sum({_q(c)}) OVER ({w} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING), 0) AS {p}last_{c}"
         for c in spec.lasts
     ]
+    exprs += [f"max({_q(c)}) OVER ({w} {EARLIER}) AS {p}max_{c}" for c in spec.maxes]
     return ordered.selectExpr("*", *exprs)
 
 
@@ -95,6 +98,7 @@ def _running_blocked(df: DataFrame, spec: RunningSpec) -> DataFrame:
     inner = [f"count(1) OVER ({wp} {WHOLE}) AS {cnt}"]
     inner += [f"sum({_q(c)}) OVER ({wp} {EARLIER}) AS {p}in_{c}" for c in spec.sums]
     inner += [f"sum({_q(c)}) OVER ({wp} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING) AS {p}inlast_{c}" for c in spec.lasts]
+    inner += [f"max({_q(c)}) OVER ({wp} {EARLIER}) AS {p}inmax_{c}" for c in spec.maxes]
     rows = ordered.selectExpr("*", *inner)
 
     # 2. Per block: row count, totals (from its last row) and its last n rows.
@@ -103,6 +107,7 @@ def _running_blocked(df: DataFrame, spec: RunningSpec) -> DataFrame:
     aggs += [
         F.expr(f"max_by(coalesce({p}in_{c}, 0) + coalesce({_q(c)}, 0), {pos}) AS {p}tot_{c}") for c in spec.sums
     ]
+    aggs += [F.expr(f"max_by(greatest({p}inmax_{c}, {_q(c)}), {pos}) AS {p}topmax_{c}") for c in spec.maxes]
     aggs.append(F.expr(f"array_sort(collect_list(struct({tail}))) AS {p}tail"))
     blocks = rows.filter(f"{pos} >= {cnt} - {n}").groupBy(*keys).agg(*aggs)
 
@@ -111,6 +116,7 @@ def _running_blocked(df: DataFrame, spec: RunningSpec) -> DataFrame:
     wg = f"PARTITION BY {_cols(spec.group)} ORDER BY {_q(spec.block)}"
     offsets = [f"coalesce(sum({p}rows) OVER ({wg} {EARLIER}), 0) AS {p}prior_rows"]
     offsets += [f"coalesce(sum({p}tot_{c}) OVER ({wg} {EARLIER}), 0) AS {p}prior_{c}" for c in spec.sums]
+    offsets += [f"max({p}topmax_{c}) OVER ({wg} {EARLIER}) AS {p}priormax_{c}" for c in spec.maxes]
     offsets.append(f"flatten(collect_list({p}tail) OVER ({wg} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)) AS {p}carry")
     blocks = blocks.selectExpr(*[_q(k) for k in keys], *offsets)
 
@@ -121,6 +127,7 @@ def _running_blocked(df: DataFrame, spec: RunningSpec) -> DataFrame:
         f"CAST({p}prior_rows + {pos} + 1 AS INT) AS {p}position",
     ]
     final += [f"{p}prior_{c} + coalesce({p}in_{c}, 0) AS {p}sum_{c}" for c in spec.sums]
+    final += [f"greatest({p}priormax_{c}, {p}inmax_{c}) AS {p}max_{c}" for c in spec.maxes]
     for c in spec.lasts:
         kind = "DOUBLE" if df.schema[c].dataType.typeName() in ("double", "float") else "BIGINT"
         need = f"({n} - {pos})"
@@ -134,6 +141,7 @@ def _running_blocked(df: DataFrame, spec: RunningSpec) -> DataFrame:
     internal = {pos, cnt, f"{p}carry", f"{p}prior_rows"}
     internal |= {f"{p}in_{c}" for c in spec.sums} | {f"{p}prior_{c}" for c in spec.sums}
     internal |= {f"{p}inlast_{c}" for c in spec.lasts}
+    internal |= {f"{p}inmax_{c}" for c in spec.maxes} | {f"{p}priormax_{c}" for c in spec.maxes}
     kept = [_q(c) for c in out.columns if c not in internal]
     return out.selectExpr(*kept, *final)
 

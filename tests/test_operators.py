@@ -38,14 +38,15 @@ def test_blocked_equals_single_window(spark):
     df = spark.createDataFrame(rows, "team_id long, season int, datetime timestamp_ntz, pts int, scored int, xG double")
     df = df.withColumn("_block", month_block(F.col("datetime")))
     order = [order_sql("datetime"), order_sql("pts"), order_sql("scored"), order_sql("xG")]
-    spec = dict(group=("team_id", "season"), order=order, sums=["pts", "xG"], lasts=["pts", "scored"], n=3)
+    spec = dict(group=("team_id", "season"), order=order, sums=["pts", "xG"], lasts=["pts", "scored"], maxes=["scored", "xG"], n=3)
     a = running(df, RunningSpec(**spec, block="_block")).toPandas()
     b = running(df, RunningSpec(**spec)).toPandas()
     key = ["team_id", "_run_position"]
     a, b = a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True)
-    for c in ["_run_before", "_run_sum_pts", "_run_last_pts", "_run_last_scored"]:
-        assert (a[c].astype(float) == b[c].astype(float)).all(), c
+    for c in ["_run_before", "_run_sum_pts", "_run_last_pts", "_run_last_scored", "_run_max_scored"]:
+        assert np.array_equal(a[c].astype(float), b[c].astype(float), equal_nan=True), c
     assert np.allclose(a["_run_sum_xG"].astype(float), b["_run_sum_xG"].astype(float))
+    assert np.allclose(a["_run_max_xG"].astype(float), b["_run_max_xG"].astype(float), equal_nan=True)
 
 
 def test_six_match_season(spark):
