@@ -36,14 +36,26 @@ def team_rows_with_ids(spark: SparkSession, root: str) -> DataFrame:
     return J.attach_match_id(_team_rows(spark, root), roster_days(spark, root))
 
 
-def team_match_load(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored team history row, typed, with team, league, home flag, kick-off and season."""
-    return loads.load_team_matches(read_table(spark, root, "team_matches")).rows
+def team_match_load(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Every stored team history row, typed, with team, league, home flag, kick-off and season.
+
+    Rows whose file name or date cannot be parsed are written to ``rejects``
+    (a fresh work folder by default) with their reasons, and left out.
+    """
+    loaded = loads.load_team_matches(read_table(spark, root, "team_matches"))
+    loaded.rejects.write.mode("append").parquet(rejects or new_work_dir(spark, "team-match-rejects"))
+    return loaded.rows
 
 
-def roster_load(spark: SparkSession, root: str) -> DataFrame:
-    """One row per roster id with its typed match date."""
-    return _rosters(spark, root)
+def roster_load(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
+    """One row per roster id with its typed match date.
+
+    The number of repeated rows removed is written as a one-row report to
+    ``report`` (a fresh work folder by default).
+    """
+    raw = read_table(spark, root, "rosters")
+    loads.repeated_roster_rows(raw).write.mode("overwrite").parquet(report or new_work_dir(spark, "roster-load-report"))
+    return loads.load_rosters(raw).rows
 
 
 def roster_match_keys(spark: SparkSession, root: str) -> DataFrame:
