@@ -2,7 +2,8 @@
 
 Each micro-batch extracts the rosters of the match pages it holds, keeps per
 match the latest fetch (latest ``fetched_at``, then largest ``page_id``), and
-upserts by match into a table partitioned by a hash bucket of the match id:
+upserts by match into a table partitioned by ranges of match ids (new
+pages carry the newest ids, so a batch touches one or two ranges):
 a match's stored rows are replaced only by a fetch at least as new, so the
 final table does not depend on arrival order, late pages or replays after a
 restart.  Progress is checkpointed by Structured Streaming; the upsert is
@@ -20,7 +21,8 @@ from matchform.schemas import CRAWL_PAGES
 from matchform.session import new_work_dir
 from matchform.sources import pages as PG
 
-BUCKETS = 16
+# Match ids per stored partition.
+RANGE = 1000
 STORE_COLUMNS = [*ROSTER_COLUMNS, "_fetched_at", "_page_id", "_bucket"]
 
 
@@ -36,18 +38,25 @@ def _batch_rows(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         *ROSTER_COLUMNS,
         "_fetched_at",
         F.col("page_id").alias("_page_id"),
-        F.pmod(F.col("matchId"), F.lit(BUCKETS)).cast("int").alias("_bucket"),
+        F.floor(F.col("matchId") / RANGE).cast("bigint").alias("_bucket"),
     )
     return out, PG.match_roster_rows(pages).rejects
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine: str) -> None:
-    """Replace, bucket by bucket, every match whose incoming fetch is at least as new."""
+    """Replace, range by range, every match whose incoming fetch is at least as new.
+
+    Only the stored ranges the batch touches are read (partition pruning on
+    the range column); their number is small and bounded by the batch.
+    """
     incoming, rejects = _batch_rows(batch)
     rejects.write.mode("append").parquet(quarantine)
     incoming = INC.stage(spark, incoming, new_work_dir(spark, "roster-batch"))
+    touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
+    if not touched:
+        return
     try:
-        stored = spark.read.parquet(table).select(*STORE_COLUMNS)
+        stored = spark.read.parquet(table).select(*STORE_COLUMNS).filter(F.col("_bucket").isin(touched))
     except Exception:
         stored = None
     if stored is None:
@@ -58,8 +67,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine:
         old_v = stored.groupBy("matchId").agg(F.max(F.struct("_fetched_at", "_page_id")).alias("_old"))
         newer = inc_v.join(old_v, "matchId", "left").filter(F.col("_old").isNull() | (F.col("_in") >= F.col("_old")))
         winners = incoming.join(newer.select("matchId"), "matchId", "left_semi")
-        buckets = winners.select("_bucket").distinct()
-        kept = stored.join(buckets, "_bucket", "left_semi").join(newer.select("matchId"), "matchId", "left_anti")
+        kept = stored.join(newer.select("matchId"), "matchId", "left_anti")
     rewritten = winners if kept is None else kept.unionByName(winners.select(*STORE_COLUMNS))
     staged = INC.stage(spark, rewritten.select(*STORE_COLUMNS), new_work_dir(spark, "roster-rewrite"))
     INC.overwrite_partitions(staged, table, ["_bucket"])
