@@ -181,3 +181,18 @@ def latest_matches(rows: DataFrame, k: int = 5) -> DataFrame:
     w2 = Window.partitionBy("team_id").orderBy(F.col("datetime").desc())
     ranked = cut.withColumn("recency", F.rank().over(w2).cast("int"))
     return ranked.filter(F.col("recency") <= k)
+
+
+def chronological(df: DataFrame, keys=("team_id",), last: int | None = None) -> DataFrame:
+    """Rows in kick-off order; with ``last``, only the latest ``last`` rows, newest first."""
+    if last is None:
+        return df.orderBy("datetime", *keys)
+    return df.orderBy(F.col("datetime").desc(), *[F.col(k).desc() for k in keys]).limit(last)
+
+
+def union_tables(*dfs: DataFrame) -> DataFrame:
+    """Union by column name, keeping duplicates and filling absent columns with NULL."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
