@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.operators.joins import opponent_values
@@ -171,43 +171,46 @@ def build_feature_table(rows_with_ids: DataFrame, n: int = 3, blocked: bool = Tr
 def as_written_feature_table(rows_with_ids: DataFrame, first_season: int = 2014, last_season: int = 2021) -> DataFrame:
     """The feature table as the legacy pandas implementation computed it.
 
-    That implementation sorts by match day, accumulates post-match values (the
-    row's own result included), then shifts them with a label-aligned
+    That implementation sorts by match day, accumulates post-match values
+    (the row's own result included), then shifts them with a label-aligned
     assignment that does not move anything: a season's first row gets 0,
     rows 2 to k-2 keep their own post-match value and the last two rows get
     NULL.  Its opponent columns copy the row's own value, NULL when the row
     has no match id.  Only seasons ``first_season``..``last_season`` get
     features; running sums carry a missing input as NULL on that row.
     Stored copies are kept, as that implementation never removed them.
+
+    Post-match values are the month-blocked earlier-row sums plus the row's
+    own value; k comes from a partially aggregated count per team season.
     """
-    w = Window.partitionBy(*SEASON).orderBy(
-        F.col("match_date"), *[F.col(c) for c in ("datetime", "h_a", "scored", "missed")]
+    order = [order_sql(c) for c in ("match_date", "datetime", "h_a", "scored", "missed")]
+    sums = list(dict.fromkeys([*TOTALS, *AVERAGES]))
+    spec = RunningSpec(
+        group=SEASON, order=order, sums=sums, lasts=list(FORM), n=2, block="_block", prefix="_aw_"
     )
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    last3 = w.rowsBetween(-2, 0)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pos = F.row_number().over(w)
-    k = F.count(F.lit(1)).over(whole)
-    count = pos.cast("double")
+    ran = running(rows_with_ids.withColumn("_block", month_block(F.col("datetime"))), spec)
+    sizes = rows_with_ids.groupBy(*SEASON).agg(F.count(F.lit(1)).alias("_k"))
+    df = ran.join(sizes, list(SEASON))
+    pos = F.col("_aw_position")
 
     def cum(c):
-        return F.when(F.col(c).isNotNull(), F.sum(c).over(upto))
+        return F.when(F.col(c).isNotNull(), F.col(f"_aw_sum_{c}") + F.col(c))
 
     post = {}
     for c, name in TOTALS.items():
         post[name] = cum(c)
     for c, name in AVERAGES.items():
-        post[name] = cum(c) / count
+        post[name] = cum(c) / pos.cast("double")
     for c, name in FORM.items():
-        post[name] = F.sum(c).over(last3) / F.lit(3.0)
-    df = rows_with_ids.withColumns({"_pos": pos, "_k": k}).withColumns(post)
+        post[name] = (F.col(f"_aw_last_{c}") + F.coalesce(F.col(c), F.lit(0))) / F.lit(3.0)
+    df = df.withColumns(post)
     in_range = F.col("season").between(first_season, last_season)
     shifted = {}
     for name in FEATURES:
         kind = "bigint" if name in TOTALS.values() else "double"
         value = (
-            F.when(F.col("_pos") == 1, F.lit(0))
-            .when(F.col("_pos") >= F.col("_k") - 1, F.lit(None))
+            F.when(pos == 1, F.lit(0))
+            .when(pos >= F.col("_k") - 1, F.lit(None))
             .otherwise(F.col(name))
         )
         shifted[name] = F.when(in_range, value).cast(kind)

@@ -17,10 +17,6 @@ def _team_rows(spark: SparkSession, root: str) -> DataFrame:
     return loads.team_rows(read_table(spark, root, "team_matches"))
 
 
-def _rosters(spark: SparkSession, root: str) -> DataFrame:
-    return loads.load_rosters(read_table(spark, root, "rosters")).rows
-
-
 def roster_days(spark: SparkSession, root: str) -> DataFrame:
     """(matchId, team_id, match_date) of every stored roster row.
 
