@@ -132,22 +132,24 @@ def _typed(name: str, kind: T.DataType) -> Column:
 
 
 class Parsed:
-    """Rows extracted from pages, and the pages whose payload did not parse."""
+    """Rows extracted from pages, the pages whose payload did not parse, and
+    the parsed pages both are derived from (persist it to parse only once)."""
 
-    def __init__(self, rows: DataFrame, rejects: DataFrame):
+    def __init__(self, rows: DataFrame, rejects: DataFrame, parsed: DataFrame):
         self.rows = rows
         self.rejects = rejects
+        self.parsed = parsed
 
 
-def _parse(pages: DataFrame, variable: str, schema: T.DataType) -> tuple[DataFrame, DataFrame]:
+def _parse(pages: DataFrame, variable: str, schema: T.DataType) -> tuple[DataFrame, DataFrame, DataFrame]:
     found = pages.withColumn("payload", script_payload(F.col("html"), variable)).filter(
         F.col("payload").isNotNull()
     )
-    parsed = found.withColumn("_json", F.from_json("payload", schema))
+    parsed = found.select("page_id", "url", F.from_json("payload", schema).alias("_json"))
     rejects = parsed.filter(F.col("_json").isNull()).select(
         "page_id", "url", F.lit(f"malformed {variable}").alias("reason")
     )
-    return parsed.filter(F.col("_json").isNotNull()).drop("payload", "html"), rejects
+    return parsed.filter(F.col("_json").isNotNull()), rejects, parsed
 
 
 def missing_payload(pages: DataFrame, variable: str) -> DataFrame:
@@ -163,7 +165,7 @@ def team_history_rows(pages: DataFrame) -> Parsed:
     ``pages`` are league pages; every fetch is kept.  The four pressing
     columns are NULL when their object is NULL.
     """
-    parsed, rejects = _parse(pages, "teamsData", TEAMS_DATA)
+    parsed, rejects, source = _parse(pages, "teamsData", TEAMS_DATA)
     teams = parsed.select(
         "page_id",
         league_of_url(F.col("url")).alias("league"),
@@ -186,12 +188,12 @@ def team_history_rows(pages: DataFrame) -> Parsed:
         F.col("ppda_allowed.def").try_cast("double").alias("ppda_allowed_def"),
     ]
     rows = hist.select("page_id", "team_id", "team", "league", "season", *cols, *ppda)
-    return Parsed(rows, rejects)
+    return Parsed(rows, rejects, source)
 
 
 def player_season_rows(pages: DataFrame) -> Parsed:
     """One row per league page and ``playersData`` record, fields typed from text."""
-    parsed, rejects = _parse(pages, "playersData", PLAYERS_DATA)
+    parsed, rejects, source = _parse(pages, "playersData", PLAYERS_DATA)
     recs = parsed.select(
         "page_id",
         league_of_url(F.col("url")).alias("league"),
@@ -199,12 +201,12 @@ def player_season_rows(pages: DataFrame) -> Parsed:
         F.explode("_json").alias("p"),
     ).select("page_id", "league", "season", "p.*")
     cols = [_typed(n, k).alias(n) for n, k in PLAYER_SEASON_FIELDS]
-    return Parsed(recs.select("page_id", "league", "season", *cols), rejects)
+    return Parsed(recs.select("page_id", "league", "season", *cols), rejects, source)
 
 
 def match_roster_rows(pages: DataFrame) -> Parsed:
     """One row per match page and player object of the home and away rosters."""
-    parsed, rejects = _parse(pages, "rostersData", ROSTERS_DATA)
+    parsed, rejects, source = _parse(pages, "rostersData", ROSTERS_DATA)
     players = F.concat(
         F.coalesce(F.map_values("_json.h"), F.array()),
         F.coalesce(F.map_values("_json.a"), F.array()),
@@ -213,7 +215,7 @@ def match_roster_rows(pages: DataFrame) -> Parsed:
         "page_id", match_of_url(F.col("url")).alias("matchId"), F.explode(players).alias("p")
     ).select("page_id", "matchId", "p.*")
     cols = [_typed(n, k).alias(n) for n, k in ROSTER_FIELDS]
-    return Parsed(recs.select("page_id", *cols, "matchId"), rejects)
+    return Parsed(recs.select("page_id", *cols, "matchId"), rejects, source)
 
 
 # ---------------------------------------------------------------- HTML parts
