@@ -1,4 +1,7 @@
-"""Operators on small rows built here, against hand-worked values or brute force."""
+"""Operators on small rows built here, against hand-worked values or brute force.
+
+All teams, matches and figures in this file are made up for the tests.
+"""
 
 import datetime as dt
 import random
