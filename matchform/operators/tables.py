@@ -39,6 +39,29 @@ def final_tables(rows: DataFrame) -> DataFrame:
     return agg.withColumn("rank", _table_rank(LEAGUE_SEASON))
 
 
+def expected_points_gap(rows: DataFrame) -> DataFrame:
+    """Points against expected points per team season, ranked by over-performance.
+
+    gap = points - xpts; gap_per_match = gap / played; rank 1 is the team
+    that most exceeded its expected points in its league season.
+    """
+    table = final_tables(rows)
+    gap = F.col("points") - F.col("xpts_total")
+    out = table.select(
+        "league",
+        "season",
+        "team_id",
+        "team",
+        "played",
+        "points",
+        F.col("xpts_total").alias("xpts"),
+        gap.alias("gap"),
+        (gap / F.col("played")).alias("gap_per_match"),
+    )
+    w = Window.partitionBy(*LEAGUE_SEASON).orderBy(F.col("gap").desc(), F.col("team_id"))
+    return out.withColumn("gap_rank", F.row_number().over(w).cast("int"))
+
+
 def standings_by_date(rows: DataFrame) -> DataFrame:
     """The league table of every league season after each of its match days.
 

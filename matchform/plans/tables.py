@@ -27,6 +27,11 @@ def final_league_tables(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def expected_points_gap(spark: SparkSession, root: str) -> DataFrame:
+    """How far each team's points in a league season ran above or below its expected points."""
+    return TB.expected_points_gap(_rows(spark, root))
+
+
 def home_advantage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Home win, draw and away win rates and average goals per league and season."""
     return TB.home_advantage(_rows(spark, root))
