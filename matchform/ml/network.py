@@ -24,6 +24,8 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import DataFrame
 
+from matchform.session import ship_package
+
 HIDDEN = "relu"
 
 
@@ -218,8 +220,18 @@ class Blocks:
     extras: dict = field(default_factory=dict)
 
 
-def to_blocks(df: DataFrame, features, label, test_flag=None, rows_per_block=500_000) -> Blocks:
-    """Pack ``df`` into cached NumPy blocks, as many as ``rows_per_block`` asks for."""
+ROWS_PER_BLOCK_CONF = "matchform.train.rowsPerBlock"
+
+
+def to_blocks(df: DataFrame, features, label, test_flag=None, rows_per_block=None) -> Blocks:
+    """Pack ``df`` into cached NumPy blocks, as many as ``rows_per_block`` asks for.
+
+    Without an explicit size, the session setting ``matchform.train.rowsPerBlock``
+    decides (500,000 rows when unset).
+    """
+    ship_package(df.sparkSession)
+    if rows_per_block is None:
+        rows_per_block = int(df.sparkSession.conf.get(ROWS_PER_BLOCK_CONF, "500000"))
     rows = df.count()
     parts = max(1, math.ceil(rows / rows_per_block))
     cols = list(features) + [label] + ([test_flag] if test_flag else [])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchform.functions.columns import season_of
+from matchform.session import ship_package
 from matchform.operators.windows import RunningSpec, month_block, order_sql, running
 
 SUBSTITUTE_ORDER = 17
@@ -229,6 +230,7 @@ def name_conflicts(rosters: DataFrame) -> DataFrame:
     Names are first reduced to distinct (player, text) pairs, so the Python
     normaliser sees each spelling once.
     """
+    ship_package(rosters.sparkSession)
     pairs = rosters.select("player_id", "player").distinct()
     normed = pairs.withColumn("_norm", _normalize_names("player"))
     per_player = normed.groupBy("player_id").agg(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +68,34 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under :func:`work_root` for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``matchform`` importable in Python workers of a local session.
+
+    Jobs that run Python inside tasks (pandas UDFs, the network trainer)
+    need the package on the workers.  On a cluster it is shipped with the
+    application (``--py-files``); in local mode the package is zipped once per
+    application into the work folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
+        return
+    root = work_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        return
+    folder = root.removeprefix("file:")
+    os.makedirs(folder, exist_ok=True)
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(folder, f"matchform-{sc.applicationId}-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for base, _, files in os.walk(package):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

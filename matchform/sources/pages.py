@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchform.schemas import MATCH_FIELDS, PLAYER_SEASON_FIELDS, ROSTER_FIELDS
+from matchform.session import ship_package
 
 LEAGUE_URL = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/league/([^/?#]+)/([0-9]+)/?$"
 MATCH_URL = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/match/([0-9]+)/?$"
@@ -247,6 +248,7 @@ def _whole_number(text: Column) -> Column:
 
 def match_headers(pages: DataFrame) -> DataFrame:
     """Date, team names and final score from a match page's header and breadcrumb."""
+    ship_package(pages.sparkSession)
     has_header = F.col("html").rlike(_HEADER)
     header = F.regexp_extract("html", _HEADER, 1)
     crumbs = F.regexp_extract_all(F.regexp_extract("html", _BREADCRUMB, 1), F.lit(r"(?s)<li[^>]*>(.*?)</li>"), 1)
@@ -274,6 +276,7 @@ def match_headers(pages: DataFrame) -> DataFrame:
 
 def lineups(pages: DataFrame) -> DataFrame:
     """One row per player label in the home ('h') and away ('a') roster blocks."""
+    ship_package(pages.sparkSession)
     sides = []
     for side, css in (("h", "roster-home"), ("a", "roster-away")):
         block = F.regexp_extract("html", rf'(?s)<div class="roster {css}">(.*?)</div>', 1)

@@ -135,3 +135,14 @@ def test_full_batch_same_on_one_or_many_blocks(spark):
     many = NN.fit_full_batch(NN.to_blocks(df, ["a", "b"], "y", rows_per_block=60), net, 25, 0.1, record_every=5)
     assert np.allclose([c for _, c in one[1]], [c for _, c in many[1]])
     assert np.allclose(one[0].flat(), many[0].flat())
+
+
+def test_block_size_follows_session_setting(spark):
+    df = spark.range(100).selectExpr("cast(id as double) a", "cast(id % 2 as double) y")
+    spark.conf.set(NN.ROWS_PER_BLOCK_CONF, "30")
+    try:
+        blocks = NN.to_blocks(df, ["a"], "y")
+    finally:
+        spark.conf.unset(NN.ROWS_PER_BLOCK_CONF)
+    assert blocks.partitions == 4
+    assert sum(len(b[1]) for b in blocks.rdd.collect()) == 100
