@@ -204,7 +204,8 @@ def test_latest_fetches(spark, root):
 def test_frontier(spark, root):
     pages = load_pages(root)
     rosters = pd.read_parquet(f"{root}/rosters.parquet")
-    leagues = ["Northmark Premier Division", "Côte d'Azur + Ligue"]
+    # Made-up league names with an apostrophe, '+', '*', '~' and non-ASCII letters.
+    leagues = ["Northmark Premier Division", "Côte d'Azur + Ligue*~"]
     seasons = [2020, 2021, 2022]
     done = set(pages[pages.status == 200].url)
     top = int(rosters.matchId.max())
