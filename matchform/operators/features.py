@@ -183,7 +183,8 @@ def as_written_feature_table(rows_with_ids: DataFrame, first_season: int = 2014,
     Post-match values are the month-blocked earlier-row sums plus the row's
     own value; k comes from a partially aggregated count per team season.
     """
-    order = [order_sql(c) for c in ("match_date", "datetime", "h_a", "scored", "missed")]
+    keys = ("match_date", "datetime", "h_a", "scored", "missed")
+    order = _with_tiebreak([order_sql(c) for c in keys], set(keys))
     sums = list(dict.fromkeys([*TOTALS, *AVERAGES]))
     spec = RunningSpec(
         group=SEASON, order=order, sums=sums, lasts=list(FORM), n=2, block="_block", prefix="_aw_"
