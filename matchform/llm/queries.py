@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm import bpe, lines, packing, quality, search, sharding
+from matchform.llm import bpe, lines, packing, passages, quality, search, sharding
 from matchform.llm.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -65,3 +65,13 @@ def site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that many sites share."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
     return lines.remove_spread_lines(docs)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages that stand elsewhere too."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    words = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    kept = F.regexp_replace(words, "^ | $", "")
+    return passages.remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256")
+    )
