@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm import bpe, lines, packing, passages, quality, search, sharding
+from matchform.llm import bpe, lines, packing, passages, quality, search, sharding, toxicity
 from matchform.llm.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -75,3 +75,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return passages.remove_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.train_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs.withColumn("held_out", held_out), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
