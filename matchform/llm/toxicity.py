@@ -117,7 +117,7 @@ def find_landmarks(toxic: list[set[str]], clean: list[set[str]]) -> list[str]:
         found: Counter[str] = Counter()
         for word, n in holding.items():
             marked = f"^{word}"
-            for s in {marked[i : i + size] for size in (4, 5, 6) for i in range(max(1, len(marked) - size + 1))}:
+            for s in {marked[i : i + size] for size in (4, 5, 6) for i in range(max(1, len(marked) - size + 1))} | {marked[:12]}:
                 found[s] += n
         return found
 
@@ -127,8 +127,8 @@ def find_landmarks(toxic: list[set[str]], clean: list[set[str]]) -> list[str]:
     weight = {s: value for s, value in weight.items() if value >= LEAST_WEIGHT}
     found: list[str] = []
     for string in sorted(weight, key=lambda s: (-weight[s] * len(s), s)):
-        parts = {string[i : i + 4] for i in range(len(string) - 3)}
-        if not any(part in other for part in parts for other in found):
+        parts = {string[i : i + 3] for i in range(len(string) - 2)}
+        if all(2 * sum(part in other for part in parts) < len(parts) for other in found):
             found.append(string)
         if len(found) == LANDMARKS:
             break
@@ -152,7 +152,7 @@ def _fit_machine(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity(texts: list[str], toxic: list[bool], share: float) -> ToxicityModel:
-    """Fit a model on normalised texts; ``share`` is the share of toxic texts to expect."""
+    """Fit a model on normalised texts; ``share``, that of toxic texts, is the score where nothing can be learnt."""
     known_texts = dict(zip(texts, toxic, strict=True))  # copies count once
     bags = [[s.split() for s in re.split(r"(?<=[.!?])\s+|\n", text) if s.strip()] for text in known_texts]
     pairs = [(bag, label) for bag, label in zip(bags, known_texts.values(), strict=True) if bag]
@@ -207,7 +207,7 @@ def fit_toxicity(texts: list[str], toxic: list[bool], share: float) -> ToxicityM
         scores = features @ w[:-1] + w[-1]
     weights = (triples @ (nystroem @ w[:-1])).astype(np.float32)
     text_scores = np.array([max(scores[own].max() for own in bag) for bag in sentences])
-    slope, intercept = _fit_probability(np.maximum(text_scores, w[-1]), labels, share)
+    slope, intercept = _fit_probability(np.maximum(text_scores, w[-1]), labels)
     return ToxicityModel(codes, weights, float(w[-1]), slope, intercept)
 
 
@@ -224,8 +224,8 @@ def _features(words: list[str], codes: np.ndarray, triples: np.ndarray, n_codes:
     return triple_sums(laid_out, firsts, triples, n_codes) * _scale(lengths)[:, None]
 
 
-def _fit_probability(scores: np.ndarray, labels: np.ndarray, share: float) -> tuple[float, float]:
-    """Logistic curve over the scores, with softened labels, moved from the sample's share of toxic texts to ``share``."""
+def _fit_probability(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Logistic curve over the scores, with softened labels, as if half of the texts were toxic: both errors weigh alike."""
     n, k = len(labels), int(labels.sum())
     target = np.where(labels, (k + 1) / (k + 2), 1 / (n - k + 2))
     x = np.stack([scores, np.ones(n)], axis=1)
@@ -234,8 +234,7 @@ def _fit_probability(scores: np.ndarray, labels: np.ndarray, share: float) -> tu
         p = 1 / (1 + np.exp(-x @ w))
         step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (target - p) - 1e-3 * w)
         w = w + np.clip(step, -5, 5)
-    share = min(max(share, 1e-3), 1 - 1e-3)
-    return float(w[0]), float(w[1] + np.log(share / (1 - share)) - np.log((k + 1) / (n - k + 1)))
+    return float(w[0]), float(w[1] - np.log((k + 1) / (n - k + 1)))
 
 
 def normalised(text: Column) -> Column:
