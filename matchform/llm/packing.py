@@ -163,15 +163,17 @@ def pack_documents(
     text is a piece of the end id alone.  Repeated rows and null keys are
     documents of their own.  An empty table gives an empty table.
     """
-    pieces = stored(cut_pieces(df, path, key, text, capacity, keep_ids), "pieces")
+    cut = cut_pieces(df, path, key, text, capacity, keep_ids)
+    pieces = stored(cut.withColumn("_cut", F.monotonically_increasing_id()), "pieces")
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     plan = df.sparkSession.createDataFrame(
         plan_best_fit(counts, capacity), "_length long, _first long, _pieces long, _sequence long, offset long"
     )
-    narrow = [c for c in pieces.columns if c != "ids"]
-    ranked = numbered(pieces, ["length"], narrow, "_piece")
+    ranked = numbered(pieces.drop("ids"), ["length"], ["_cut"], "_piece")
     own = (F.col("length") == F.col("_length")) & (F.col("_piece") >= F.col("_first"))
     own &= F.col("_piece") < F.col("_first") + F.col("_pieces")
     placed = ranked.join(F.broadcast(plan), own)  # at most a few placements for each possible length
-    sequence = (F.col("_sequence") + F.col("_piece") - F.col("_first")).alias("sequence_id")
-    return placed.select(*narrow, sequence, "offset", *["ids"] * keep_ids)
+    places = placed.withColumn("sequence_id", F.col("_sequence") + F.col("_piece") - F.col("_first"))
+    if keep_ids:
+        places = places.join(pieces.select("_cut", "ids"), "_cut")
+    return places.select(key, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * keep_ids)

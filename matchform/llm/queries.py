@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm import bpe, lines, packing, passages, quality, search, sharding, toxicity
+from matchform.llm import bpe, lines, packing, passages, quality, search, sharding, similar, toxicity
 from matchform.llm.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -85,3 +85,11 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train_toxicity(docs.where(~held_out).join(labels, "doc_id"))
     scored = toxicity.score_toxicity(docs.withColumn("held_out", held_out), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles, directly or through others."""
+    docs = read_table(spark, root, "documents").select(F.col("doc_id").alias("row"), "text")
+    return similar.similar_groups(docs, length=4, percent=85).select(
+        F.col("row").alias("doc_id"), "n_shingles", F.col("group").alias("component_id")
+    )
