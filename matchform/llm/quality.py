@@ -14,6 +14,8 @@ Everything is a column expression, so no text leaves the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,15 +49,19 @@ def failing_line(line: Column) -> Column:
     return (words > 0) & (punctuation | navigation | furniture)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body names it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def repeated_words(words: Column) -> Column:
     """Words inside windows of ``WINDOW`` words that occur more than once in the array."""
-    n = F.size(words)
-    starts = F.when(n >= WINDOW, F.sequence(F.lit(0), n - WINDOW)).otherwise(F.array().cast("array<int>"))
-    return F.transform(F.array(starts), lambda at: _covered(_windows(words, at)))[0]
 
+    def windows(own: Column) -> Column:
+        starts = F.when(F.size(own) >= WINDOW, F.sequence(F.lit(0), F.size(own) - WINDOW)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.xxhash64(*[F.get(own, i + k) for k in range(WINDOW)]))
 
-def _windows(words: Column, starts: Column) -> Column:
-    return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)]))
+    return _let(_let(words, windows), _covered)
 
 
 def _covered(windows: Column) -> Column:
@@ -71,11 +77,8 @@ def _covered(windows: Column) -> Column:
         gaps = F.transform(starts, lambda x, i: F.least(F.lit(WINDOW), F.coalesce(F.get(starts, i + 1) - x, F.lit(WINDOW))))
         return F.aggregate(gaps, F.lit(0), lambda a, b: a + b)
 
-    def let(value: Column, body) -> Column:
-        return F.transform(F.array(value), body)[0]
-
     marked = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
-    counted = let(marked, lambda ordered: let(F.sort_array(repeats(ordered)), total))
+    counted = _let(marked, lambda ordered: _let(F.sort_array(repeats(ordered)), total))
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(counted)
 
 
