@@ -27,7 +27,7 @@ from matchform.llm.words import RangeHasher, Words, words_of
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 #: Windows that a task gathers before it sends them on.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
 #: Windows that one task of the exact pass holds, on average.
 PER_TASK = 2_000_000
 
