@@ -35,7 +35,7 @@ MOST_MATCHES = 4
 FREQUENT = 24
 ORDERS = 4
 #: Neighbours in a sorted order are tried if their samples share this much.
-PROMISING = 0.5
+PROMISING = 0.8
 
 _WORD, _SHINGLE = RangeHasher(21), RangeHasher(22)
 _ROWS = "row long, text_key long, n int, first long, second long, head array<long>, orders array<long>"
@@ -143,17 +143,25 @@ def _sorted_neighbours(classes: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, length: int, percent: int) -> DataFrame:
     """Those pairs of classes whose whole sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
-    keys = classes.join(wanted, "id").select("id", "text_key")
+    keys = stored(classes.select("id", "text_key").join(wanted, "id"), "wanted")
+
+    def both(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield np.repeat(batch["text_key"].to_numpy().view(np.uint64), 2)  # so that the sketch marks every one of them
+
+    marked = docs.sparkSession.sparkContext.broadcast(sketch_repeated(keys.select("text_key"), both, width_bits(8 * keys.count())))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            known = batch["text_key"].to_numpy(zero_copy_only=False).view(np.uint64)
+            batch = batch.filter(pa.array(marked.value.may_repeat(known)))
             for words in words_of(batch["text"]):
                 own, bounds = shingle_sets(words, length)
                 packed = [own[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.record_batch({"id": batch["id"].slice(words.first_row, words.n_rows), "own": pa.array(packed, pa.binary())})
+                rows = batch.slice(words.first_row, words.n_rows)
+                yield pa.record_batch([rows["row"], rows["text_key"], pa.array(packed, pa.binary())], names=["id", "text_key", "own"])
 
-    texts = docs.join(keys, (docs["row"] == keys["id"]) & (docs["text_key"] == keys["text_key"])).select("id", "text")
-    known = stored(texts.mapInArrow(sets, "id long, own binary"), "sets")
+    made = docs.mapInArrow(sets, "id long, text_key long, own binary")
+    known = stored(made.join(keys, ["id", "text_key"], "left_semi").dropDuplicates(["id", "text_key"]).select("id", "own"), "sets")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,7 +230,7 @@ def _candidates(classes: DataFrame, roots: DataFrame, percent: int) -> DataFrame
         for batch in batches:
             values, offsets = batch["own"].flatten(), np.concatenate([[0], np.cumsum(batch["own"].value_lengths().to_numpy())])
             place, frequency = values.field("place").to_numpy(), values.field("frequency").to_numpy()
-            rows, chosen, matches, crowded = [], [], [], []
+            rows, chosen, matches, rest, hot, crowded = [], [], [], [], [], []
             for i, n in enumerate(batch["n"].to_pylist()):
                 part = slice(offsets[i], offsets[i + 1])
                 end, least, all_pair = _choose_prefix(n, place[part], frequency[part], percent)
@@ -230,21 +238,27 @@ def _candidates(classes: DataFrame, roots: DataFrame, percent: int) -> DataFrame
                 rows.append(np.full(len(inside), i))
                 chosen.append(inside)
                 matches.append(np.full(len(inside), least))
+                rest.append(np.full(len(inside), n - end))
+                hot.append(np.full(len(inside), 0 if all_pair else (frequency[inside] > FREQUENT).sum()))
                 crowded.append(np.full(len(inside), all_pair))
             if rows:
                 at = np.concatenate(chosen)
                 kept = batch.select(["id", "n", "root"]).take(pa.array(np.concatenate(rows)))
-                more = [values.field("key").take(pa.array(at)), pa.array(frequency[at] > FREQUENT), pa.array(np.concatenate(matches), pa.int32())]
-                names = ["id", "n", "root", "key", "frequent", "matches", "crowded"]
+                numbers = [pa.array(np.concatenate(x), pa.int32()) for x in (matches, rest, hot)]
+                more = [values.field("key").take(pa.array(at)), pa.array(frequency[at] > FREQUENT), *numbers]
+                names = ["id", "n", "root", "key", "frequent", "matches", "rest", "hot", "crowded"]
                 yield pa.record_batch([*kept.columns, *more, pa.array(np.concatenate(crowded))], names=names)
 
-    schema = "id long, n int, root long, key long, frequent boolean, matches int, crowded boolean"
+    schema = "id long, n int, root long, key long, frequent boolean, matches int, rest int, hot int, crowded boolean"
     offers = stored(own.mapInArrow(prefixes, schema), "prefixes")
     x, y = offers.alias("x"), offers.alias("y")
     near = (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (F.col("x.root") != F.col("y.root"))
     near &= (F.col("x.id") > F.col("y.id")) & (~F.col("x.frequent") | F.col("x.crowded") | F.col("y.crowded"))
     pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & near)
-    needed = F.least("x.matches", "y.matches")
+    # Whatever the sets share lies in both prefixes, where frequent shingles weren't paired, or in the rest of one set.
+    whole = F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent) - 1e-6)
+    unseen = F.greatest("x.rest", "y.rest") + F.when(F.col("x.crowded") | F.col("y.crowded"), 0).otherwise(F.least("x.hot", "y.hot"))
+    needed = F.greatest(F.least("x.matches", "y.matches"), whole - unseen)
     counted = pairs.groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.count("*").alias("shared"), F.first(needed).alias("needed"))
     return counted.where("shared >= needed").select("a", "b")
 
