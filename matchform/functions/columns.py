@@ -25,8 +25,8 @@ def league_from_path(path: Column) -> Column:
 
 
 def team_id_from_path(path: Column) -> Column:
-    """Digits before the first hyphen of the file name, as a long."""
-    return _path_part(path, 2).cast("bigint")
+    """Digits before the first hyphen of the file name, as a long; NULL where they don't fit one."""
+    return _path_part(path, 2).try_cast("bigint")
 
 
 def team_from_path(path: Column) -> Column:

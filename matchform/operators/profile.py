@@ -54,7 +54,8 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFra
 
     Bin 1 is [lo, lo + w], bin i > 1 is (lo + (i-1)w, lo + iw], the maximum
     falls in the last bin, and a constant column puts everything in bin 1.
-    Every bin is listed, empty ones with count 0.  A value's bin is found by
+    Every bin is listed, empty ones with count 0; a column without values has
+    bins without boundaries.  A value's bin is found by
     division and then checked against the same boundary expressions that are
     reported, so rounding never moves a value across a boundary.
     """
@@ -75,7 +76,8 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFra
         .otherwise(guess)
     )
     counts = joined.select("column", fixed.alias("bin")).groupBy("column", "bin").count()
-    grid = stats.select("column", "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    grid = names.join(F.broadcast(stats), "column", "left").select("column", "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = grid.join(counts, ["column", "bin"], "left")
     return out.select(
         "column",

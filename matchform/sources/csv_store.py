@@ -16,11 +16,16 @@ from matchform.schemas import MATCH_FIELDS, ROSTERS
 
 
 def _text_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """All files under ``path`` as text; a file whose header differs from the first one's stops the read."""
+    first = spark.read.option("header", True).csv(path)
+    return spark.read.schema(first.schema).option("header", True).option("enforceSchema", False).csv(path)
 
 
 def _cast(name: str, kind) -> F.Column:
     col = F.col(f"`{name}`")
+    if kind.typeName() in ("integer", "long"):  # whole numbers may be written as 81.0
+        whole = col.try_cast("double")
+        return F.coalesce(col.try_cast(kind), F.when(whole == F.floor(whole), whole).try_cast(kind)).alias(name)
     return col.alias(name) if kind.typeName() == "string" else col.try_cast(kind).alias(name)
 
 

@@ -47,7 +47,7 @@ def season_of_url(url: Column) -> Column:
 
 
 def match_of_url(url: Column) -> Column:
-    return F.when(url.rlike(MATCH_URL), F.regexp_extract(url, MATCH_URL, 1).cast("bigint"))
+    return F.when(url.rlike(MATCH_URL), F.regexp_extract(url, MATCH_URL, 1).try_cast("bigint"))
 
 
 def decode_hex_escapes(text: Column) -> Column:
@@ -61,7 +61,7 @@ def decode_hex_escapes(text: Column) -> Column:
     quoted = F.regexp_replace(kept, '"', r'\\"')
     as_json = F.regexp_replace(quoted, r"\\x([0-9A-Fa-f]{2})", r"\\u00$1")
     literal = F.concat(F.lit('["'), as_json, F.lit('"]'))
-    opts = {"allowUnquotedControlChars": "true"}
+    opts = {"allowUnquotedControlChars": "true", "maxStringLen": str(2**31 - 1)}  # pages can be of any length
     return F.from_json(literal, T.ArrayType(T.StringType()), opts)[0]
 
 
@@ -146,7 +146,11 @@ def _parse(pages: DataFrame, variable: str, schema: T.DataType) -> tuple[DataFra
     found = pages.withColumn("payload", script_payload(F.col("html"), variable)).filter(
         F.col("payload").isNotNull()
     )
-    parsed = found.select("page_id", "url", F.from_json("payload", schema).alias("_json"))
+    # A malformed object reads as an object of NULLs; only the text kept beside it tells.
+    whole = T.StructType([*schema.fields, T.StructField("_malformed", T.StringType())]) if isinstance(schema, T.StructType) else schema
+    parsed = found.select("page_id", "url", F.from_json("payload", whole, {"columnNameOfCorruptRecord": "_malformed"}).alias("_json"))
+    if whole is not schema:
+        parsed = parsed.withColumn("_json", F.when(F.col("_json._malformed").isNull(), F.col("_json")))
     rejects = parsed.filter(F.col("_json").isNull()).select(
         "page_id", "url", F.lit(f"malformed {variable}").alias("reason")
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matchform.schemas import TABLES
 
@@ -18,3 +20,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     reader prune columns and push filters without inferring anything.
     """
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+
+
+def read_if_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """A table that earlier runs may have written; None only where nothing lies at ``path``.
+
+    Any other failure is raised, so that a store that can't be read just now is
+    never taken for an empty one.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

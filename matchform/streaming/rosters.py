@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from matchform.operators import incremental as INC
 from matchform.plans.ingest import ROSTER_COLUMNS, match_page_roster_table
-from matchform.schemas import CRAWL_PAGES
+from matchform.schemas import CRAWL_PAGES, ROSTERS
 from matchform.session import new_work_dir
 from matchform.sources import pages as PG
+from matchform.sources.tables import read_if_written
 
 # Match ids per stored partition.
 RANGE = 1000
@@ -55,10 +56,9 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine:
     touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
     if not touched:
         return
-    try:
-        stored = spark.read.parquet(table).select(*STORE_COLUMNS).filter(F.col("_bucket").isin(touched))
-    except Exception:
-        stored = None
+    stored = read_if_written(spark, table)
+    if stored is not None:
+        stored = stored.select(*STORE_COLUMNS).filter(F.col("_bucket").isin(touched))
     if stored is None:
         winners = incoming
         kept = None
@@ -96,7 +96,9 @@ def run_roster_stream(
 
 
 def read_rosters(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*ROSTER_COLUMNS)
+    """The stored rosters; no rows where no page with rosters has come in yet."""
+    rows = read_if_written(spark, table)
+    return (spark.createDataFrame([], ROSTERS) if rows is None else rows).select(*ROSTER_COLUMNS)
 
 
 def roster_stream_ingest(spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None) -> DataFrame:
