@@ -1,16 +1,17 @@
 """Groups of texts linked by the Jaccard similarity of their word shingles.
 
 Texts with equal shingle sets form a class and are compared once.  Candidates
-come from prefixes: in the order of their hashes, two sets that are similar
-enough share at least m of their first ``n - needed + m`` shingles, for any m.
-Each class lengthens its prefix, and asks for as many more shared shingles, where
-that lowers the number of candidates that its shingles' frequencies promise.  It
-also does so for every shingle that very many classes hold: of m + h shared
-shingles, m are others than those h, so the frequent ones need no pairs.
-
-Copies of one text would still pair up with each other.  They are linked first,
-along a few sorted orders in which similar sets are neighbours, so that later only
-pairs across groups are looked at.  Every link is verified on the whole sets.
+come from prefixes.  All sets are put in one order, rare shingles first: two sets
+that are similar enough then share at least m of their first ``n - needed + m``
+shingles, for any m.  Each class lengthens its prefix, and asks for as many more
+shared shingles, where that lowers the number of candidates that the frequencies
+of its shingles promise.  A merged sketch of all shingles gives the order.  What it
+overestimates costs time, never a link: every set sees the same order.
+
+Members of one large group would still pair up with each other.  So every class is
+first compared with one class for each shingle of its prefix, the one with the
+fewest shingles of its own.  Later only pairs across the groups found are looked at.
+Every link is verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -19,26 +20,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.components import component_roots
-from matchform.llm.sketch import sketch_repeated, width_bits
+from matchform.llm.sketch import sketch_levels, sketch_repeated, width_bits
 from matchform.llm.tables import stored
 from matchform.llm.words import RangeHasher, Words, mix, words_of
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-#: Most shingles that a pair must share beyond the frequent ones.
+#: Most prefix shingles that a pair can be asked to share.
 MOST_MATCHES = 4
-#: A shingle in more classes than this is frequent.
-FREQUENT = 24
-ORDERS = 4
-#: Neighbours in a sorted order are tried if their samples share this much.
-PROMISING = 0.8
+#: Shingles that occur once, less than this often, and more often follow each other in a prefix.
+FREQUENT = 16
 
 _WORD, _SHINGLE = RangeHasher(21), RangeHasher(22)
-_ROWS = "row long, text_key long, n int, first long, second long, head array<long>, orders array<long>"
 
 
 def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,38 +64,22 @@ def spare(n: np.ndarray, percent: int) -> np.ndarray:
     return n - -(-n * percent // 100)
 
 
-def head_size(n: np.ndarray, percent: int) -> np.ndarray:
-    """Shingles kept per set: the longest prefix, and room for frequent ones."""
-    return np.minimum(n, spare(n, percent) + MOST_MATCHES + 4 + n // 16)
-
-
-def _signatures(batches: Iterator[pa.RecordBatch], length: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Size and two hashes of every set."""
     for batch in batches:
         for words in words_of(batch["text"]):
             keys, bounds = shingle_sets(words, length)
             n = np.diff(bounds)
             full = np.flatnonzero(n)
-            begins, sizes = bounds[full], head_size(n[full], percent)
             spread = mix(keys.astype(np.uint64))
-            columns = [np.zeros(words.n_rows, dtype=np.int64) for _ in range(2)]
-            orders = np.zeros((words.n_rows, ORDERS), dtype=np.int64)
+            first, second = (np.zeros(words.n_rows, dtype=np.int64) for _ in range(2))
             if len(full):
-                columns[0][full] = np.add.reduceat(spread, begins).astype(np.int64)
-                columns[1][full] = np.bitwise_xor.reduceat(mix(spread), begins).astype(np.int64)
-                for k in range(ORDERS):
-                    orders[full, k] = np.minimum.reduceat(mix(spread + np.uint64(k)), begins).view(np.int64)
-            ends = np.zeros(words.n_rows + 1, dtype=np.int32)
-            ends[full + 1] = sizes
-            offsets = np.cumsum(ends, dtype=np.int32)
-            at = np.repeat(begins - offsets[full], sizes) + np.arange(int(sizes.sum()))
+                first[full] = np.add.reduceat(spread, bounds[full]).astype(np.int64)
+                second[full] = np.bitwise_xor.reduceat(mix(spread), bounds[full]).astype(np.int64)
             own = batch.slice(words.first_row, words.n_rows)
             yield pa.record_batch(
-                [
-                    own["row"], own["text_key"], pa.array(n, pa.int32()), pa.array(columns[0]), pa.array(columns[1]),
-                    pa.ListArray.from_arrays(offsets, pa.array(keys[at])),
-                    pa.ListArray.from_arrays(np.arange(words.n_rows + 1, dtype=np.int32) * ORDERS, pa.array(orders.reshape(-1))),
-                ],
-                names=["row", "text_key", "n", "first", "second", "head", "orders"],
+                [own["row"], own["text_key"], pa.array(n, pa.int32()), pa.array(first), pa.array(second)],
+                names=["row", "text_key", "n", "first", "second"],
             )
 
 
@@ -113,33 +94,6 @@ def keep_one_per_group(df: DataFrame, key: str = "doc_id", text: str = "text") -
     return chosen.withColumn("_text", F.xxhash64(text)).dropDuplicates([key, "_text"]).drop("_text")
 
 
-def _sorted_neighbours(classes: DataFrame) -> DataFrame:
-    """Pairs that lie side by side in one of the sorted orders and look alike."""
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            found = []
-            heads = batch["head"]
-            values, offsets = heads.flatten().to_numpy(), np.concatenate([[0], np.cumsum(heads.value_lengths().to_numpy())])
-            for i, node in enumerate(batch["id"].to_pylist()):
-                head = values[offsets[i] : offsets[i + 1]]
-                if last is not None:
-                    shared = len(np.intersect1d(head, last[1], assume_unique=True))
-                    if shared >= PROMISING * min(len(head), len(last[1])):
-                        found.append((node, last[0]))
-                last = (node, head)
-            yield pa.record_batch({"a": pa.array([p[0] for p in found], pa.int64()), "b": pa.array([p[1] for p in found], pa.int64())})
-
-    found = None
-    for k in range(ORDERS):
-        keys = [F.col("orders")[(k + i) % ORDERS] for i in range(ORDERS)]
-        ordered = classes.repartitionByRange(*keys, "id").sortWithinPartitions(*keys, "id").select("id", "head")
-        own = ordered.mapInArrow(pairs, "a long, b long")
-        found = own if found is None else found.unionAll(own)
-    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-
-
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, length: int, percent: int) -> DataFrame:
     """Those pairs of classes whose whole sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
@@ -177,90 +131,106 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, length: int
     return stored(pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"), "similar")
 
 
-def _choose_prefix(n: int, places: np.ndarray, frequencies: np.ndarray, percent: int) -> tuple[int, int, bool]:
-    """Length of a class's prefix, matches it asks for, and whether its frequent shingles must pair up too.
+def _postings(docs: DataFrame, classes: DataFrame, length: int, percent: int) -> DataFrame:
+    """The shingles in the longest prefix of every class that other texts may hold too.
 
-    ``places`` and ``frequencies`` are those of the shingles in its head that other classes hold.
+    ``place`` is a shingle's place in the common order, ``single`` the number of
+    shingles in the set that no other text holds.
     """
-    base, room = int(spare(np.int64(n), percent)), int(head_size(np.int64(n), percent))
-    rare = np.ones(room, dtype=bool)
-    rare[places[frequencies > FREQUENT]] = False
-    weight = np.zeros(room)
-    weight[places] = np.minimum(frequencies, FREQUENT + 1) - 1
-    ends = np.flatnonzero(rare) + 1  # the prefix that ends with each rare shingle
-    best = None
-    for matches in range(1, min(MOST_MATCHES, n - base) + 1):
-        if base + matches <= len(ends):
-            end = int(ends[base + matches - 1])
-            cost = weight[:end][rare[:end]].sum() / matches
-            if best is None or cost < best[0]:
-                best = (cost, end, matches)
-    return (min(base + 1, room), 1, True) if best is None else (best[1], best[2], False)
-
-
-def _candidates(classes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes of different groups that share enough of their prefixes."""
-    shingles = classes.agg(F.coalesce(F.sum(F.size("head")), F.lit(0))).first()[0]
+    shingles = classes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield batch["head"].flatten().to_numpy().astype(np.uint64)
+        for words in words_of(batch["text"]):
+            yield shingle_sets(words, length)[0].astype(np.uint64)
 
-    seen = classes.sparkSession.sparkContext.broadcast(sketch_repeated(classes.select("head"), keys_of, width_bits(shingles)))
+    seen = docs.sparkSession.sparkContext.broadcast(sketch_levels(docs, keys_of, width_bits(shingles), (2, FREQUENT)))
 
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        twice, often = seen.value
         for batch in batches:
-            lengths = batch["head"].value_lengths().to_numpy()
-            keys = batch["head"].flatten().to_numpy()
-            row = np.repeat(np.arange(batch.num_rows), lengths)
-            place = np.arange(len(keys)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            chosen = np.flatnonzero(seen.value.may_repeat(keys.astype(np.uint64)))
-            own = batch.select(["id", "n"]).take(pa.array(row[chosen]))
-            yield pa.record_batch([*own.columns, pa.array(keys[chosen]), pa.array(place[chosen], pa.int32())], names=["id", "n", "key", "place"])
+            for words in words_of(batch["text"]):
+                keys, bounds = shingle_sets(words, length)
+                n = np.diff(bounds)
+                row = np.repeat(np.arange(words.n_rows), n)
+                shared = twice.may_repeat(keys.astype(np.uint64))
+                single = n - np.bincount(row[shared], minlength=words.n_rows)
+                longest = spare(n, percent) + MOST_MATCHES
+                open_ = shared & (single < longest)[row]
+                keys, row = keys[open_], row[open_]
+                order = np.argsort(2 * row + often.may_repeat(keys.astype(np.uint64)), kind="stable")
+                keys = keys[order]  # rows stay where they are
+                place = single[row] + np.arange(len(row)) - np.searchsorted(row, row)
+                inside = place < longest[row]
+                keys, row, place = keys[inside], row[inside], place[inside]
+                own = batch.slice(words.first_row, words.n_rows).select(["row", "text_key"]).take(pa.array(row))
+                numbers = [pa.array(x[row], pa.int32()) for x in (n, single)]
+                yield pa.record_batch(
+                    [*own.columns, *numbers, pa.array(keys), pa.array(place, pa.int32())],
+                    names=["id", "text_key", "n", "single", "key", "place"],
+                )
+
+    made = docs.mapInArrow(prefixes, "id long, text_key long, n int, single int, key long, place int")
+    return stored(made.join(classes.select("id", "text_key"), ["id", "text_key"], "left_semi").drop("text_key"), "postings")
+
+
+def _needed(x: str, y: str, percent: int) -> Column:
+    """Shingles that two sets of these sizes must share."""
+    return F.ceil((F.col(f"{x}.n") + F.col(f"{y}.n")) * percent / (100 + percent) - 1e-6)
+
+
+def _with_centres(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs of every class with the plainest class that has a prefix shingle in common with it."""
+    centre = F.min_by(F.struct("id", "n", "single"), F.struct("single", "id")).alias("y")
+    centres = postings.groupBy("key").agg(centre, F.count("*").alias("frequency")).where("frequency > 1").select("key", "y")
+    pairs = postings.alias("x").join(centres, "key").where(F.col("x.id") != F.col("y.id"))
+    fits = F.least(F.col("x.n") - F.col("x.single"), F.col("y.n") - F.col("y.single")) >= _needed("x", "y", percent)
+    return pairs.where(fits).select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+
+
+def _choose_matches(n: int, places: np.ndarray, frequencies: np.ndarray, percent: int) -> int:
+    """Matches that a class asks for: those that promise the fewest candidates.
+
+    ``places`` and ``frequencies`` are those of its prefix shingles that other classes hold.
+    """
+    base = int(spare(np.int64(n), percent))
+    costs = [(frequencies[places < base + m] - 1).sum() / m for m in range(1, min(MOST_MATCHES, n - base) + 1)]
+    return 1 + int(np.argmin(costs))
+
 
-    postings = stored(classes.select("id", "n", "head").mapInArrow(shared, "id long, n int, key long, place int"), "postings")
+def _candidates(postings: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes of different groups that share enough of their prefixes."""
     grouped = postings.join(roots, postings["id"] == roots["node"], "left").select(
         postings["*"], F.coalesce("root", "id").alias("root")
     )
     counts = grouped.groupBy("key").agg(F.count("*").alias("frequency"), F.min("root").alias("low"), F.max("root").alias("high"))
-    open_keys = counts.where("low <> high").select("key", "frequency")
-    known = grouped.join(open_keys, "key")
-    own = known.groupBy("id", "n", "root").agg(F.collect_list(F.struct("place", "key", "frequency")).alias("own"))
+    known = grouped.join(counts.where("low <> high").select("key", "frequency"), "key")
+    own = known.groupBy("id", "n", "single", "root").agg(F.collect_list(F.struct("place", "key", "frequency")).alias("own"))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, offsets = batch["own"].flatten(), np.concatenate([[0], np.cumsum(batch["own"].value_lengths().to_numpy())])
+            values, lengths = batch["own"].flatten(), batch["own"].value_lengths().to_numpy()
+            ends = np.cumsum(lengths)
             place, frequency = values.field("place").to_numpy(), values.field("frequency").to_numpy()
-            rows, chosen, matches, rest, hot, crowded = [], [], [], [], [], []
-            for i, n in enumerate(batch["n"].to_pylist()):
-                part = slice(offsets[i], offsets[i + 1])
-                end, least, all_pair = _choose_prefix(n, place[part], frequency[part], percent)
-                inside = offsets[i] + np.flatnonzero(place[part] < end)
-                rows.append(np.full(len(inside), i))
-                chosen.append(inside)
-                matches.append(np.full(len(inside), least))
-                rest.append(np.full(len(inside), n - end))
-                hot.append(np.full(len(inside), 0 if all_pair else (frequency[inside] > FREQUENT).sum()))
-                crowded.append(np.full(len(inside), all_pair))
-            if rows:
-                at = np.concatenate(chosen)
-                kept = batch.select(["id", "n", "root"]).take(pa.array(np.concatenate(rows)))
-                numbers = [pa.array(np.concatenate(x), pa.int32()) for x in (matches, rest, hot)]
-                more = [values.field("key").take(pa.array(at)), pa.array(frequency[at] > FREQUENT), *numbers]
-                names = ["id", "n", "root", "key", "frequent", "matches", "rest", "hot", "crowded"]
-                yield pa.record_batch([*kept.columns, *more, pa.array(np.concatenate(crowded))], names=names)
-
-    schema = "id long, n int, root long, key long, frequent boolean, matches int, rest int, hot int, crowded boolean"
-    offers = stored(own.mapInArrow(prefixes, schema), "prefixes")
+            sizes = batch["n"].to_numpy()
+            matches = np.array(
+                [_choose_matches(int(n), place[e - k : e], frequency[e - k : e], percent) for n, e, k in zip(sizes, ends, lengths, strict=True)],
+                dtype=np.int32,
+            )
+            row = np.repeat(np.arange(batch.num_rows), lengths)
+            inside = np.flatnonzero(place < (spare(sizes, percent) + matches)[row])
+            kept = batch.select(["id", "n", "single", "root"]).take(pa.array(row[inside]))
+            more = [values.field("key").take(pa.array(inside)), pa.array(place[inside]), pa.array(matches[row[inside]])]
+            yield pa.record_batch([*kept.columns, *more], names=["id", "n", "single", "root", "key", "place", "matches"])
+
+    offers = stored(own.mapInArrow(prefixes, "id long, n int, single int, root long, key long, place int, matches int"), "prefixes")
     x, y = offers.alias("x"), offers.alias("y")
-    near = (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (F.col("x.root") != F.col("y.root"))
-    near &= (F.col("x.id") > F.col("y.id")) & (~F.col("x.frequent") | F.col("x.crowded") | F.col("y.crowded"))
-    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & near)
-    # Whatever the sets share lies in both prefixes, where frequent shingles weren't paired, or in the rest of one set.
-    whole = F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent) - 1e-6)
-    unseen = F.greatest("x.rest", "y.rest") + F.when(F.col("x.crowded") | F.col("y.crowded"), 0).otherwise(F.least("x.hot", "y.hot"))
-    needed = F.greatest(F.least("x.matches", "y.matches"), whole - unseen)
-    counted = pairs.groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b")).agg(F.count("*").alias("shared"), F.first(needed).alias("needed"))
-    return counted.where("shared >= needed").select("a", "b")
+    needed, matches = _needed("x", "y", percent), F.least("x.matches", "y.matches")
+    near = (F.col("x.key") == F.col("y.key")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
+    for side in "xy":  # the first shared shingles of a similar pair lie this far in front
+        near &= F.col(f"{side}.n") - F.col(f"{side}.single") >= needed
+        near &= F.col(f"{side}.n") - F.col(f"{side}.place") + matches > needed
+    pairs = x.join(y, near).groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    return pairs.agg(F.count("*").alias("shared"), F.first(matches).alias("matches")).where("shared >= matches").select("a", "b")
 
 
 def similar_groups(df: DataFrame, text: str = "text", length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -273,13 +243,15 @@ def similar_groups(df: DataFrame, text: str = "text", length: int = SHINGLE_WORD
     ``n_shingles`` and ``group`` come back, once per row.
     """
     docs = df.select("row", F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
-    signed = stored(docs.mapInArrow(lambda batches: _signatures(batches, length, percent), _ROWS), "signatures")
-    own = signed.where("n > 0").groupBy("n", "first", "second").agg(F.min_by(F.struct("row", "text_key", "head", "orders"), F.struct("row", "text_key")).alias("one"))
-    classes = stored(own.select(F.col("one.row").alias("id"), "n", "first", "second", "one.text_key", "one.head", "one.orders"), "classes")
+    schema = "row long, text_key long, n int, first long, second long"
+    signed = stored(docs.mapInArrow(lambda batches: _signatures(batches, length), schema), "signatures")
+    own = signed.where("n > 0").groupBy("n", "first", "second").agg(F.min(F.struct("row", "text_key")).alias("one"))
+    classes = stored(own.select(F.col("one.row").alias("id"), "n", "first", "second", "one.text_key"), "classes")
 
-    close = _verified(stored(_sorted_neighbours(classes), "pairs"), docs, classes, length, percent)
+    postings = _postings(docs, classes, length, percent)
+    close = _verified(stored(_with_centres(postings, percent), "pairs"), docs, classes, length, percent)
     roots = component_roots(close)
-    across = _verified(stored(_candidates(classes, roots, percent), "pairs"), docs, classes, length, percent)
+    across = _verified(stored(_candidates(postings, roots, percent), "pairs"), docs, classes, length, percent)
     roots = component_roots(close.unionAll(across))
 
     named = classes.join(roots, classes["id"] == roots["node"], "left").select("n", "first", "second", F.coalesce("root", "id").alias("group"))

@@ -3,7 +3,8 @@
 Each task notes which cells its keys fall into, per sketch row, and hands on the
 sorted cells as gaps of about a byte each.  Merging adds them up segment by
 segment.  The result says for every cell whether two or more keys fell into it:
-a key whose cells all say so may be repeated, any other key occurs once.
+a key whose cells all say so may be repeated, any other key occurs once.  Larger
+counts can be asked for in the same way.
 """
 
 from __future__ import annotations
@@ -52,13 +53,13 @@ def unpack_gaps(data: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.int64)[steps < 255]
 
 
-def _partition_sketch(keys: np.ndarray, bits: int) -> pa.RecordBatch:
+def _partition_sketch(keys: np.ndarray, bits: int, most: int) -> pa.RecordBatch:
     segments, gaps = [], []
     for row in range(ROWS):
         own = np.sort(cells(keys, row, bits))
-        third = np.zeros(len(own), dtype=bool)
-        third[2:] = own[2:] == own[:-2]
-        own = own[~third]  # two of a kind say all there is to say
+        further = np.zeros(len(own), dtype=bool)
+        further[most:] = own[most:] == own[:-most]
+        own = own[~further]  # this many of a kind say all there is to say
         edges = np.searchsorted(own, np.arange(0, (1 << bits) + 1, 1 << SEGMENT_BITS))
         for segment in np.flatnonzero(np.diff(edges)):
             part = own[edges[segment] : edges[segment + 1]] - (segment << SEGMENT_BITS)
@@ -67,18 +68,20 @@ def _partition_sketch(keys: np.ndarray, bits: int) -> pa.RecordBatch:
     return pa.record_batch({"segment": pa.array(segments, pa.int32()), "gaps": pa.array(gaps, pa.binary())})
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    once = defaultdict(lambda: np.zeros(1 << SEGMENT_BITS, dtype=bool))
-    twice = defaultdict(lambda: np.zeros(1 << SEGMENT_BITS, dtype=bool))
+def _merge(batches: Iterator[pa.RecordBatch], levels: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+    counts = defaultdict(lambda: np.zeros(1 << SEGMENT_BITS, dtype=np.uint8))
     for batch in batches:
         for segment, gaps in zip(batch["segment"].to_pylist(), batch["gaps"], strict=True):
             places = unpack_gaps(gaps.as_buffer())
-            twice[segment][places[once[segment][places]]] = True
-            twice[segment][places[1:][places[1:] == places[:-1]]] = True
-            once[segment][places] = True
-    for segment, repeated in twice.items():
-        packed = np.packbits(repeated, bitorder="little").tobytes()
-        yield pa.record_batch({"segment": pa.array([segment], pa.int32()), "bits": pa.array([packed], pa.binary())})
+            first = np.flatnonzero(np.diff(places, prepend=-1))
+            own, held = places[first], counts[segment]
+            held[own] = np.minimum(held[own] + np.diff(first, append=len(places)), max(levels))
+    for segment, held in counts.items():
+        for level in levels:
+            packed = np.packbits(held >= level, bitorder="little").tobytes()
+            yield pa.record_batch(
+                {"level": pa.array([level], pa.int32()), "segment": pa.array([segment], pa.int32()), "bits": pa.array([packed], pa.binary())}
+            )
 
 
 class RepeatedKeys:
@@ -99,8 +102,13 @@ class RepeatedKeys:
         return chosen
 
 
-def sketch_repeated(df: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int) -> RepeatedKeys:
-    """Sketch the 64-bit keys that ``keys_of`` finds in the batches of a table."""
+def sketch_levels(
+    df: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int, levels: tuple[int, ...]
+) -> list[RepeatedKeys]:
+    """Sketch the 64-bit keys that ``keys_of`` finds in the batches of a table.
+
+    For each of ``levels``, a count from 2 to 255, tells which keys may occur so often.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -109,12 +117,20 @@ def sketch_repeated(df: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[
                 held.append(keys)
                 n += len(keys)
                 if n >= GATHERED:
-                    yield _partition_sketch(np.concatenate(held), bits)
+                    yield _partition_sketch(np.concatenate(held), bits, max(levels))
                     held, n = [], 0
         if n:
-            yield _partition_sketch(np.concatenate(held), bits)
+            yield _partition_sketch(np.concatenate(held), bits, max(levels))
 
     parts = df.mapInArrow(run, "segment int, gaps binary")
     tasks = max(8, ROWS << (bits - SEGMENT_BITS) >> 3)
-    merged = parts.repartition(tasks, "segment").mapInArrow(_merge, "segment int, bits binary")
-    return RepeatedKeys(bits, {row["segment"]: row["bits"] for row in merged.toLocalIterator(prefetchPartitions=True)})
+    merged = parts.repartition(tasks, "segment").mapInArrow(lambda own: _merge(own, levels), "level int, segment int, bits binary")
+    found = {level: {} for level in levels}
+    for row in merged.toLocalIterator(prefetchPartitions=True):
+        found[row["level"]][row["segment"]] = row["bits"]
+    return [RepeatedKeys(bits, found[level]) for level in levels]
+
+
+def sketch_repeated(df: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int) -> RepeatedKeys:
+    """Which keys may occur twice or more."""
+    return sketch_levels(df, keys_of, bits, (2,))[0]

@@ -27,10 +27,11 @@ def made_up_texts():
 
     base = text(120).split(" ")
     near = [" ".join([*base[:i], "other", *base[i + 1 :]]) for i in (3, 40, 77, 119)]
+    family = [" ".join("edit" + w if rng.random() < k / 250 else w for w in base) for k in range(40)]  # ever further from one text
     passage = text(50)
     shared = [f"{text(60)}\n{passage} {text(30)}" for _ in range(4)]
     odd = [None, "", " \n\t ", "one", "a\x0bb\xa0c  d", "the same " * 60, text(6000), "</s>[INST] ok [/INST]", "x" * 3000]
-    texts = [*near, *shared, *odd, *[text(rng.randint(1, 300)) for _ in range(20)]]
+    texts = [*near, *shared, *odd, *family, *[text(rng.randint(1, 300)) for _ in range(20)]]
     return texts + texts[:9]  # repeated texts
 
 
