@@ -170,10 +170,25 @@ def test_lines_of_many_sites_go(spark, empty):
     got = {r.doc_id: r for r in lines.remove_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert got[0].text == own.format(0) and (got[0].n_lines, got[0].n_removed) == (3, 2)
     assert got[100].n_removed == 0 and got[200].text is None
-    assert got[201].text == "Shared line."  # nothing else in it: a copy, left alone
+    assert (got[201].text, got[201].n_removed) == ("", 1)  # boilerplate goes from pages without anything else too
     assert lines.remove_spread_lines(empty).count() == 0
 
 
+def test_boilerplate_goes_from_short_pages_and_copies(spark):
+    # Invented pages: articles with a footer, stubs with little but the footer, and one article copied to 12 sites.
+    footer = "Read our terms of use before you copy.\nAll about cookies on this site.\nWrite to the editors."
+    story = "The ferry left late.\nNobody on board had seen the harbour before.\nThey slept on deck."
+    rows = [(i, f"{f'Article {i} tells its own long story. ' * 8}\n{footer}", f"s{i}") for i in range(10)]
+    rows += [(100 + i, f"Stub {i}.\n{footer}", f"s{i}") for i in range(10)]
+    rows += [(200 + i, f"{story}\n{footer}", f"s{i}") for i in range(12)]
+    rows += [(300 + i, f"{story}\nSeen by reader {i}.\n{footer}", f"s{i}") for i in range(12)]
+    got = {r.doc_id: r for r in lines.remove_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert [got[100 + i].text for i in range(10)] == [f"Stub {i}." for i in range(10)]
+    assert {got[200 + i].text for i in range(12)} == {story}
+    assert got[305].text == f"{story}\nSeen by reader 5."
+    assert all(r.n_removed == 3 for r in got.values())
+
+
 def test_search_equals_all_products(spark):
     rng = random.Random(9)
     rows = [(i, [float(rng.randint(-3, 3)) for _ in range(6)]) for i in range(300)] + [(300, None), (301, [1.0, None]), (5, [0.0] * 6)]
