@@ -78,19 +78,25 @@ def _signatures(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
                 second[full] = np.bitwise_xor.reduceat(mix(spread), bounds[full]).astype(np.int64)
             own = batch.slice(words.first_row, words.n_rows)
             yield pa.record_batch(
-                [own["row"], own["text_key"], pa.array(n, pa.int32()), pa.array(first), pa.array(second)],
-                names=["row", "text_key", "n", "first", "second"],
+                [own["key"], own["row"], own["text_key"], pa.array(n, pa.int32()), pa.array(first), pa.array(second)],
+                names=["key", "row", "text_key", "n", "first", "second"],
             )
 
 
+def _number(key: str, text: str) -> Column:
+    """The key of a row, or a number made from its text where it has none."""
+    return F.coalesce(F.col(key).cast("long"), F.xxhash64(F.lit("no key"), F.col(text)))
+
+
 def keep_one_per_group(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The row with the smallest ``key`` of every group of similar texts, with all its columns.
 
-    Of repeated rows one stays.  Rows without a key count as one number.
+    Of repeated rows one stays.  A row without a key stays only where no row of
+    its group has one; of several such rows one stays.
     """
-    groups = similar_groups(df.select(F.col(key).alias("row"), F.col(text).alias("text")))
-    first = groups.where(F.col("row").eqNullSafe(F.col("group"))).select("row").distinct()
-    chosen = df.join(first, df[key].eqNullSafe(first["row"]), "left_semi")
+    groups = _grouped(df.select(F.col(key).alias("row"), F.col(text).alias("text")), "text", SHINGLE_WORDS, PERCENT)
+    first = groups.where(F.col("row") == F.coalesce("least", "group")).select(F.col("row").alias("_row")).distinct()
+    chosen = df.withColumn("_row", _number(key, text)).join(first, "_row", "left_semi").drop("_row")
     return chosen.withColumn("_text", F.xxhash64(text)).dropDuplicates([key, "_text"]).drop("_text")
 
 
@@ -233,20 +239,19 @@ def _candidates(postings: DataFrame, roots: DataFrame, percent: int) -> DataFram
     return pairs.agg(F.count("*").alias("shared"), F.first(matches).alias("matches")).where("shared >= matches").select("a", "b")
 
 
-def similar_groups(df: DataFrame, text: str = "text", length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """Add ``n_shingles`` and ``group``: rows linked by similarity, directly or through others, share a group.
+def _grouped(df: DataFrame, text: str, length: int, percent: int) -> DataFrame:
+    """``key`` and number (``row``) of every row, its shingles ``n``, its ``group`` and the ``least`` key in that.
 
-    ``df`` has a whole number ``row`` per row; a group's number is its smallest
-    ``row``.  Null texts and texts without words have no shingles and are alone.
-    Numbers should be unique: rows with one number count as linked where both
-    have links.  Only ``row``,
-    ``n_shingles`` and ``group`` come back, once per row.
+    Rows without a key have a number too, so that they link others like any row.
+    A group is named by one of its numbers; ``least`` is null where no row has a key.
     """
-    docs = df.select("row", F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
-    schema = "row long, text_key long, n int, first long, second long"
+    docs = df.select(
+        F.col("row").cast("long").alias("key"), _number("row", text).alias("row"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text")
+    )
+    schema = "key long, row long, text_key long, n int, first long, second long"
     signed = stored(docs.mapInArrow(lambda batches: _signatures(batches, length), schema), "signatures")
-    own = signed.where("n > 0").groupBy("n", "first", "second").agg(F.min(F.struct("row", "text_key")).alias("one"))
-    classes = stored(own.select(F.col("one.row").alias("id"), "n", "first", "second", "one.text_key"), "classes")
+    own = signed.where("n > 0").groupBy("n", "first", "second").agg(F.min(F.struct("row", "text_key")).alias("one"), F.min("key").alias("key"))
+    classes = stored(own.select(F.col("one.row").alias("id"), "n", "first", "second", "one.text_key", "key"), "classes")
 
     postings = _postings(docs, classes, length, percent)
     close = _verified(stored(_with_centres(postings, percent), "pairs"), docs, classes, length, percent)
@@ -254,7 +259,24 @@ def similar_groups(df: DataFrame, text: str = "text", length: int = SHINGLE_WORD
     across = _verified(stored(_candidates(postings, roots, percent), "pairs"), docs, classes, length, percent)
     roots = component_roots(close.unionAll(across))
 
-    named = classes.join(roots, classes["id"] == roots["node"], "left").select("n", "first", "second", F.coalesce("root", "id").alias("group"))
-    return signed.join(named, ["n", "first", "second"], "left").select(
-        "row", F.col("n").cast("long").alias("n_shingles"), F.coalesce("group", "row").alias("group")
+    named = classes.join(roots, classes["id"] == roots["node"], "left").select("n", "first", "second", "key", F.coalesce("root", "id").alias("group"))
+    least = named.groupBy("group").agg(F.min("key").alias("least"))
+    known = named.drop("key").join(least, "group")
+    return signed.join(known, ["n", "first", "second"], "left").select(
+        "key", "row", "n", F.coalesce("group", "row").alias("group"), F.when(F.col("group").isNull(), F.col("key")).otherwise(F.col("least")).alias("least")
+    )
+
+
+def similar_groups(df: DataFrame, text: str = "text", length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """Add ``n_shingles`` and ``group``: rows linked by similarity, directly or through others, share a group.
+
+    ``df`` has a whole number ``row`` per row; a group's number is its smallest
+    ``row``.  Null texts and texts without words have no shingles and are alone.
+    Numbers should be unique: rows with one number count as linked where both
+    have links.  Rows without a number link others all the same; a group of
+    nothing but such rows has no number.  Only ``row``, ``n_shingles`` and
+    ``group`` come back, once per row.
+    """
+    return _grouped(df, text, length, percent).select(
+        F.col("key").alias("row"), F.col("n").cast("long").alias("n_shingles"), F.col("least").alias("group")
     )

@@ -86,6 +86,18 @@ def test_groups_of_similar_texts(docs, texts, empty, length, percent):
     assert similar.keep_one_per_group(empty).count() == 0
 
 
+def test_rows_without_a_key_link_others(spark):
+    # Invented texts: eight copies and a near copy, one copy without a key, and two copies without any key.
+    story = [f"word{i}" for i in range(60)]
+    other = " ".join(f"other{i}" for i in range(30))
+    rows = [(i, " ".join(story)) for i in range(10, 18)] + [(5, " ".join([*story, "more"])), (None, " ".join(story)), (None, other), (None, other)]
+    docs = spark.createDataFrame([*rows, (42, None)], "doc_id long, text string")
+    got = similar.similar_groups(docs.withColumnRenamed("doc_id", "row")).collect()
+    assert Counter((r.row, r.group) for r in got) == Counter([(k, 5 if t != other else None) for k, t in rows] + [(42, 42)])
+    kept = similar.keep_one_per_group(docs).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([rows[8], (None, other), (42, None)])
+
+
 def test_tokens_equal_another_encoder_and_read_back(docs, texts):
     other = Tokenizer.from_file(os.path.join(os.path.dirname(vocabulary()), "byte_bpe_50k.json"))
     other.encode_special_tokens = True
