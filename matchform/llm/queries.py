@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm import bpe, lines, packing, passages, quality, search, sharding, similar, toxicity
+from matchform.llm import bpe, divergence, language_model, lines, packing, passages, phrases, quality, search, sharding, similar, toxicity
 from matchform.llm.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -93,3 +93,22 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return similar.similar_groups(docs, length=4, percent=85).select(
         F.col("row").alias("doc_id"), "n_shingles", F.col("group").alias("component_id")
     )
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source is from the others of its language, and which terms tell it apart."""
+    return divergence.audit_sources(read_table(spark, root, "documents").select("lang", "source", "text"))
+
+
+def document_log_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model that a seventh of them is held out from."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    docs = read_table(spark, root, "documents").select(F.col("doc_id").alias("key"), "text", (~held_out).alias("learn"))
+    return language_model.score_texts(docs).withColumnRenamed("key", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, root, "documents").select("lang", "text"))

@@ -17,8 +17,8 @@ import pyarrow as pa
 #: Bytes of text that one slice holds, unless a single text is longer.
 SLICE_BYTES = 1 << 20
 
-_SEPARATOR = np.zeros(256, dtype=bool)
-_SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+SEPARATORS = np.zeros(256, dtype=bool)
+SEPARATORS[[0x20, *range(0x09, 0x0E)]] = True
 
 #: ``bytes.lower`` for A-Z only; every other byte, multi-byte characters included, stays.
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
@@ -81,6 +81,16 @@ class Words:
         data = ASCII_LOWER[self.data] if lower else self.data
         return hasher.ranges(hasher.codes[data], self.starts, self.ends)
 
+    def strings(self, lower: bool = False) -> pa.Array:
+        """Every word as a string."""
+        edges = np.zeros(len(self.data) + 1, dtype=np.int8)
+        edges[self.starts] += 1
+        edges[self.ends] -= 1
+        letters = self.data[np.cumsum(edges[:-1], dtype=np.int8) > 0]
+        letters = ASCII_LOWER[letters] if lower else letters
+        offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)]).astype(np.int32)
+        return pa.StringArray.from_buffers(len(self.starts), pa.py_buffer(offsets), pa.py_buffer(letters))
+
     def runs(self, length: int) -> np.ndarray:
         """First words of all runs of ``length`` words that stay inside one row."""
         if len(self.row) < length:
@@ -88,22 +98,25 @@ class Words:
         return np.flatnonzero(self.row[: len(self.row) - length + 1] == self.row[length - 1 :])
 
 
-def words_of(texts: pa.Array) -> Iterator[Words]:
-    """Split a text column into words, in slices of rows; null counts as empty."""
+def words_of(texts: pa.Array, separators: np.ndarray = SEPARATORS, size: int = SLICE_BYTES) -> Iterator[Words]:
+    """Split a text column into words, in slices of rows; null counts as empty.
+
+    ``separators`` says of every byte whether it parts words; bytes of longer characters never do.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     buffer = texts.buffers()[2]
     everything = np.frombuffer(buffer, dtype=np.uint8) if buffer else np.zeros(0, dtype=np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield _split(everything[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], first)
+        yield _split(everything[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], first, separators)
         first = last
 
 
-def _split(data: np.ndarray, offsets: np.ndarray, first_row: int) -> Words:
-    inside = ~_SEPARATOR[data]
+def _split(data: np.ndarray, offsets: np.ndarray, first_row: int, separators: np.ndarray) -> Words:
+    inside = ~separators[data]
     begins, finishes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     finishes[:-1] &= ~inside[1:]
