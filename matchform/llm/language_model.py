@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.tables import stored
-from matchform.llm.totals import block_number, key_totals, pack, read_totals, summary, unpack, with_totals
+from matchform.llm.totals import block_number, key_totals, pack, read_totals, summary, telling_bits, unpack, with_totals
 from matchform.llm.words import RangeHasher, mix, words_of
 
 #: Strength of smoothing after one word and after two.
@@ -37,8 +37,6 @@ LANE = 256
 
 _WORD = RangeHasher(41)
 _END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text
-#: Bits of the hashes of pairs and triples that count; the rest is cleared, and so takes no room.
-_KEPT = ~np.uint64((1 << 16) - 1)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +44,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     count = 0
     for batch in batches:
         for words in words_of(batch["text"], size=BLOCK_BYTES):
-            hashes, codes = np.unique(words.hashes(_WORD, lower=True), return_inverse=True)
+            hashes, codes, counts = np.unique(words.hashes(_WORD, lower=True), return_inverse=True, return_counts=True)
+            order = np.argsort(-counts, kind="stable")  # frequent words get small numbers
+            number = np.empty_like(order)
+            number[order] = np.arange(1, len(order) + 1)
             own = batch.slice(words.first_row, words.n_rows)
             yield pa.record_batch(
                 {
@@ -54,8 +55,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "keys": pa.array([own["key"].to_pylist()], pa.list_(pa.int64())),
                     "learn": pa.array([own["learn"].to_pylist()], pa.list_(pa.bool_())),
                     "lengths": pa.array([pack(np.diff(words.bounds))], pa.binary()),
-                    "words": pa.array([hashes.tobytes()], pa.binary()),
-                    "codes": pa.array([pack(codes + 1)], pa.binary()),
+                    "words": pa.array([hashes[order].tobytes()], pa.binary()),
+                    "codes": pa.array([pack(number[codes])], pa.binary()),
                 }
             )
             count += 1
@@ -76,11 +77,12 @@ class _Stream:
         # Pairs end at every place but the first; triples don't reach across the end of a text.
         self.triples = 2 + np.flatnonzero(self.codes[1:-1] > 0)
 
-    def keys(self) -> list[tuple[np.ndarray, np.ndarray]]:
+    def keys(self, bits: np.uint64) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Keys of single words, pairs and triples; ``bits`` says which bits of the latter two count."""
         word = self.words[self.codes]
         pair = mix(word[:-1] * np.uint64(3) + word[1:])
         triple = mix(pair[self.triples - 2] * np.uint64(5) + word[self.triples])
-        return [(word[1:], self.learn), (pair & _KEPT, self.learn), (triple & _KEPT, self.learn[self.triples - 1])]
+        return [(word[1:], self.learn), (pair & bits, self.learn), (triple & bits, self.learn[self.triples - 1])]
 
 
 class Automaton:
@@ -89,9 +91,11 @@ class Automaton:
     State 0 is the empty history, then come all words, then all pairs of words.
     """
 
-    def __init__(self, stream: _Stream, totals: list[np.ndarray], distinct: int, total: int, strengths: tuple[float, float]) -> None:
+    def __init__(
+        self, stream: _Stream, bits: np.uint64, totals: list[np.ndarray], distinct: int, total: int, strengths: tuple[float, float]
+    ) -> None:
         codes, n_words = stream.codes, len(stream.words)
-        (word, _), (pair, _), (triple, _) = stream.keys()
+        (word, _), (pair, _), (triple, _) = stream.keys(bits)
         kinds = [np.unique(keys, return_index=True, return_inverse=True) for keys in (word, pair, triple)]
         seen = np.zeros(n_words, dtype=np.int64)
         seen[codes[1:][kinds[0][1]]] = totals[0]
@@ -165,8 +169,9 @@ def score_texts(df: DataFrame, strengths: tuple[float, float] = STRENGTHS) -> Da
     own = df.select(F.col("key").cast("long").alias("key"), F.coalesce("learn", F.lit(False)).alias("learn"), F.col("text").cast("string").alias("text"))
     schema = "block long, keys array<long>, learn array<boolean>, lengths binary, words binary, codes binary"
     blocks = stored(own.mapInArrow(_blocks, schema), "coded-texts")
-    room = blocks.agg(F.coalesce(F.sum(F.octet_length("codes")), F.lit(0))).first()[0]
-    totals = key_totals(blocks, lambda block: _Stream(block).keys(), room)
+    room = blocks.agg(F.coalesce(F.sum(F.octet_length("codes")), F.lit(0))).first()[0]  # about three bytes a word, and three keys
+    bits = telling_bits(room)
+    totals = key_totals(blocks, lambda block: _Stream(block).keys(bits), room)
     distinct, total = summary(totals)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +179,7 @@ def score_texts(df: DataFrame, strengths: tuple[float, float] = STRENGTHS) -> Da
             for i in range(batch.num_rows):
                 block = batch.slice(i, 1)
                 stream = _Stream(block)
-                automaton = Automaton(stream, [read_totals(block, kind) for kind in range(3)], distinct, total, strengths)
+                automaton = Automaton(stream, bits, [read_totals(block, kind) for kind in range(3)], distinct, total, strengths)
                 codes, firsts = stream.codes[1:], np.concatenate([[0], stream.ends[:-1]])
                 yield pa.record_batch(
                     {

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.llm.tables import stored
-from matchform.llm.totals import block_number, key_totals, read_totals, with_totals
+from matchform.llm.totals import block_number, key_totals, read_totals, telling_bits, with_totals
 from matchform.llm.words import ASCII_LOWER, RangeHasher, mix, words_of
 
 #: Words of the longest phrase.
@@ -41,8 +41,6 @@ _SEPARATORS = _BREAK.copy()
 _SEPARATORS[[0x09, 0x20]] = True
 
 _WORD = RangeHasher(51)
-#: Bits of the hashes of phrases that count; the rest is cleared, and so takes no room.
-_KEPT = ~np.uint64((1 << 16) - 1)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,24 +82,24 @@ class _Phrases:
         inside = self.place[found] < self.own[self.words.row[found]]
         return found[inside & (self.piece[found] == self.piece[found + size - 1])]
 
-    def keys(self) -> list[tuple[np.ndarray, np.ndarray]]:
+    def keys(self, bits: np.uint64) -> list[tuple[np.ndarray, np.ndarray]]:
         out = []
         for size in range(1, LONGEST + 1):
             starts = self.starts(size)
             row = self.words.row[starts]
             keys = mix(_WORD.ranges(self.hashes, starts, starts + size) + self.lang_key[row].view(np.uint64))
-            out.append((keys & _KEPT, self.n[row]))
+            out.append((keys & bits, self.n[row]))
         return out
 
 
-def _frequent(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+def _frequent(batches: Iterator[pa.RecordBatch], bits: np.uint64, least: int) -> Iterator[pa.RecordBatch]:
     """Counts within one block of the phrases that may be frequent in the corpus."""
     for batch in batches:
         for i in range(batch.num_rows):
             block = batch.slice(i, 1)
             phrases = _Phrases(block)
             strings, langs = phrases.words.strings(), phrases.chunks.field("lang").dictionary_encode()
-            for size, (keys, n) in enumerate(phrases.keys(), 1):
+            for size, (keys, n) in enumerate(phrases.keys(bits), 1):
                 chosen = read_totals(block, size - 1)[np.unique(keys, return_inverse=True)[1]] >= least
                 starts, n = phrases.starts(size)[chosen], n[chosen]
                 texts = pc.binary_join_element_wise(*[strings.take(pa.array(starts + k)) for k in range(size)], " ").dictionary_encode()
@@ -170,8 +168,9 @@ def mine_phrases(df: DataFrame, least: int = LEAST_COUNT, most: int = MOST_PHRAS
     sizes = stored(each.groupBy("lang").agg(F.sum("n").alias("n"), F.sum("own").alias("own")), "words")
 
     room = LONGEST * (sizes.agg(F.sum("own")).first()[0] or 0)
-    known = with_totals(blocks, key_totals(blocks, lambda block: _Phrases(block).keys(), room))
-    found = known.mapInArrow(lambda own: _frequent(own, least), "lang string, phrase string, size int, n long")
+    bits = telling_bits(room)
+    known = with_totals(blocks, key_totals(blocks, lambda block: _Phrases(block).keys(bits), room))
+    found = known.mapInArrow(lambda own: _frequent(own, bits, least), "lang string, phrase string, size int, n long")
     counts = stored(found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrases")
 
     scored = stored(_scored(counts), "scored")

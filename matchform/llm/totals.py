@@ -23,6 +23,8 @@ from matchform.llm.tables import stored
 PER_TASK = 2_000_000
 #: Blocks that one task works on after the totals are back.
 BLOCKS_PER_TASK = 4
+#: Bits of a hash beyond those that number all keys: one key in 2**SPARE_BITS shares its bits with another.
+SPARE_BITS = 14
 #: Block number of the rows that sum up a range of keys.
 SUMMARY = -1
 
@@ -44,6 +46,11 @@ def unpack(data: pa.Buffer | bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def telling_bits(keys: int) -> np.uint64:
+    """A mask for the hashes of about ``keys`` keys: bits that aren't needed are cleared, and so take no room."""
+    return ~np.uint64((1 << max(0, 64 - SPARE_BITS - keys.bit_length())) - 1)
+
+
 def block_number(count: int) -> int:
     """A number for the block that a task makes after ``count`` others."""
     return (TaskContext.get().partitionId() << 32) + count

@@ -78,8 +78,17 @@ class Words:
         return len(self.bounds) - 1
 
     def hashes(self, hasher: RangeHasher, lower: bool = False) -> np.ndarray:
-        data = ASCII_LOWER[self.data] if lower else self.data
-        return hasher.ranges(hasher.codes[data], self.starts, self.ends)
+        """One hash per word, worked out for a bounded stretch of text at a time."""
+        found = np.empty(len(self.starts), dtype=np.uint64)
+        first = 0
+        while first < len(found):
+            begin = self.starts[first]
+            last = max(first + 1, int(np.searchsorted(self.ends, begin + SLICE_BYTES, side="right")))
+            data = self.data[begin : self.ends[last - 1]]
+            data = ASCII_LOWER[data] if lower else data
+            found[first:last] = hasher.ranges(hasher.codes[data], self.starts[first:last] - begin, self.ends[first:last] - begin)
+            first = last
+        return found
 
     def strings(self, lower: bool = False) -> pa.Array:
         """Every word as a string."""
