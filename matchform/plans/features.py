@@ -17,14 +17,17 @@ def _team_rows(spark: SparkSession, root: str) -> DataFrame:
     return loads.team_rows(read_table(spark, root, "team_matches"))
 
 
-def roster_days(spark: SparkSession, root: str) -> DataFrame:
-    """(matchId, team_id, match_date) of every stored roster row.
+def match_days(rosters: DataFrame) -> DataFrame:
+    """(matchId, team_id, match_date) of every roster row.
 
     Copies need no removal here: match days are minimums and team-match
     pairs are distinct by construction, so only three columns are read.
     """
-    raw = read_table(spark, root, "rosters").select("matchId", "team_id", "date")
-    return raw.select("matchId", "team_id", loads.C.roster_date(F.col("date")).alias("match_date"))
+    return rosters.select("matchId", "team_id", loads.C.roster_date(F.col("date")).alias("match_date"))
+
+
+def roster_days(spark: SparkSession, root: str) -> DataFrame:
+    return match_days(read_table(spark, root, "rosters"))
 
 
 def team_rows_with_ids(spark: SparkSession, root: str) -> DataFrame:

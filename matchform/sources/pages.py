@@ -76,6 +76,19 @@ def script_payload(html: Column, variable: str) -> Column:
     return F.when(found, decode_hex_escapes(F.regexp_extract(html, pattern, 1)))
 
 
+def json_type(text: Column) -> Column:
+    """'object', 'array' or 'value' for text that is JSON from end to end, else NULL.
+
+    The text is read as the first of two elements of an array, which holds only
+    where nothing is missing and nothing follows.
+    """
+    opts = {"maxStringLen": str(2**31 - 1)}
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(',"the end"]')), T.ArrayType(T.StringType()), opts)
+    whole = (F.size(both) == 2) & (F.get(both, F.lit(1)) == "the end")
+    first = F.left(F.ltrim(text), F.lit(1))
+    return F.when(whole, F.when(first == "{", "object").when(first == "[", "array").otherwise("value"))
+
+
 def payloads(pages: DataFrame, variable: str) -> DataFrame:
     """(page_id, url, payload) for every page holding ``variable``, all fetches kept."""
     out = pages.select("page_id", "url", script_payload(F.col("html"), variable).alias("payload"))
@@ -117,12 +130,7 @@ TEAMS_DATA = T.MapType(
 )
 PLAYERS_DATA = T.ArrayType(_all_strings([n for n, _ in PLAYER_SEASON_FIELDS]))
 _ROSTER_PLAYER = _all_strings([n for n, _ in ROSTER_FIELDS])
-ROSTERS_DATA = T.StructType(
-    [
-        T.StructField("h", T.MapType(T.StringType(), _ROSTER_PLAYER)),
-        T.StructField("a", T.MapType(T.StringType(), _ROSTER_PLAYER)),
-    ]
-)
+_ROSTER_SIDES = _all_strings(["h", "a"])
 
 
 def _typed(name: str, kind: T.DataType) -> Column:
@@ -209,18 +217,31 @@ def player_season_rows(pages: DataFrame) -> Parsed:
     return Parsed(recs.select("page_id", "league", "season", *cols), rejects, source)
 
 
+def _side_players(text: Column) -> Column:
+    """Player objects of one side; an empty side is written as an object or as an array."""
+    by_id = F.map_values(F.from_json(text, T.MapType(T.StringType(), _ROSTER_PLAYER)))
+    return F.coalesce(by_id, F.when(F.ltrim(text).startswith("["), F.from_json(text, T.ArrayType(_ROSTER_PLAYER))), F.array())
+
+
+def match_rosters(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and all ``players`` of every page that holds ``rostersData``.
+
+    Players are typed, home side first.  They are NULL where the payload is no
+    JSON, and an empty array where the page shows no players.
+    """
+    found = pages.withColumn("payload", script_payload(F.col("html"), "rostersData")).filter(F.col("payload").isNotNull())
+    sides = found.withColumn("_sides", F.from_json("payload", _ROSTER_SIDES))
+    players = F.concat(_side_players(F.col("_sides.h")), _side_players(F.col("_sides.a")))
+    typed = F.transform(players, lambda p: F.struct(*[(p[n] if k.typeName() == "string" else p[n].try_cast(k)).alias(n) for n, k in ROSTER_FIELDS]))
+    return sides.select("page_id", "url", F.when(json_type(F.col("payload")).isNotNull(), typed).alias("players"))
+
+
 def match_roster_rows(pages: DataFrame) -> Parsed:
     """One row per match page and player object of the home and away rosters."""
-    parsed, rejects, source = _parse(pages, "rostersData", ROSTERS_DATA)
-    players = F.concat(
-        F.coalesce(F.map_values("_json.h"), F.array()),
-        F.coalesce(F.map_values("_json.a"), F.array()),
-    )
-    recs = parsed.select(
-        "page_id", match_of_url(F.col("url")).alias("matchId"), F.explode(players).alias("p")
-    ).select("page_id", "matchId", "p.*")
-    cols = [_typed(n, k).alias(n) for n, k in ROSTER_FIELDS]
-    return Parsed(recs.select("page_id", *cols, "matchId"), rejects, source)
+    parsed = match_rosters(pages)
+    rejects = parsed.filter(F.col("players").isNull()).select("page_id", "url", F.lit("malformed rostersData").alias("reason"))
+    each = parsed.select("page_id", match_of_url(F.col("url")).alias("matchId"), F.explode("players").alias("p"))
+    return Parsed(each.select("page_id", "p.*", "matchId"), rejects, parsed)
 
 
 # ---------------------------------------------------------------- HTML parts
@@ -300,7 +321,7 @@ def lineups(pages: DataFrame) -> DataFrame:
         "page_id",
         "matchId",
         "side",
-        F.col(first).cast("bigint").alias("player_id"),
+        F.col(first).try_cast("bigint").alias("player_id"),
         unescape_html(F.col(second)).alias("player_name"),
         unescape_html(F.col(third)).alias("position"),
         F.regexp_extract(unescape_html(F.col(fourth)), r"^\s*([0-9]+)", 1).try_cast("int").alias("minutes"),

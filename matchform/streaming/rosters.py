@@ -1,76 +1,49 @@
 """Keep a roster table current from a stream of fetched pages.
 
-Each micro-batch extracts the rosters of the match pages it holds, keeps per
-match the latest fetch (latest ``fetched_at``, then largest ``page_id``), and
-upserts by match into a table partitioned by ranges of match ids (new
-pages carry the newest ids, so a batch touches one or two ranges):
-a match's stored rows are replaced only by a fetch at least as new, so the
-final table does not depend on arrival order, late pages or replays after a
-restart.  Progress is checkpointed by Structured Streaming; the upsert is
-idempotent, so a replayed batch neither loses nor doubles rows.
+The table holds one row for every version of a match's roster that came in, with
+all its players, or none where the page shows an empty roster.  The newest version
+of a match (latest ``fetched_at``, then largest ``page_id``) is its roster.  Batches
+only ever add rows, and a row that comes twice changes nothing, so late pages, any
+order of arrival and replays after a restart all lead to the same rosters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.operators import incremental as INC
-from matchform.plans.ingest import ROSTER_COLUMNS, match_page_roster_table
+from matchform.plans.ingest import ROSTER_COLUMNS
 from matchform.schemas import CRAWL_PAGES, ROSTERS
 from matchform.session import new_work_dir
 from matchform.sources import pages as PG
 from matchform.sources.tables import read_if_written
 
-# Match ids per stored partition.
-RANGE = 1000
-STORE_COLUMNS = [*ROSTER_COLUMNS, "_fetched_at", "_page_id", "_bucket"]
 
+def roster_versions(pages: DataFrame) -> DataFrame:
+    """One row per match page with rosters: the version it stands for, its players, date and score.
 
-def _batch_rows(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    pages = PG.ok_pages(batch, "match")
-    versions = pages.select("page_id", F.col("fetched_at").alias("_fetched_at"))
-    rows = match_page_roster_table(pages).join(versions, "page_id")
-    w = Window.partitionBy("matchId")
-    latest = rows.withColumn("_v", F.max(F.struct("_fetched_at", "page_id")).over(w)).filter(
-        (F.col("_v._fetched_at") == F.col("_fetched_at")) & (F.col("_v.page_id") == F.col("page_id"))
-    )
-    out = latest.select(
-        *ROSTER_COLUMNS,
-        "_fetched_at",
-        F.col("page_id").alias("_page_id"),
-        F.floor(F.col("matchId") / RANGE).cast("bigint").alias("_bucket"),
+    ``players`` is NULL where the payload is no JSON.
+    """
+    matches = PG.ok_pages(pages, "match")
+    known = matches.select("page_id", "fetched_at", PG.match_of_url(F.col("url")).alias("matchId"))
+    heads = PG.match_headers(matches).select(
+        "page_id",
+        F.col("date_text").alias("date"),
+        F.col("home_goals").alias("homeScore"),
+        F.col("away_goals").alias("awayScore"),
     )
-    return out, PG.match_roster_rows(pages).rejects
+    return PG.match_rosters(matches).join(known, "page_id").join(heads, "page_id", "left")
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, table: str, quarantine: str) -> None:
-    """Replace, range by range, every match whose incoming fetch is at least as new.
-
-    Only the stored ranges the batch touches are read (partition pruning on
-    the range column); their number is small and bounded by the batch.
-    """
-    incoming, rejects = _batch_rows(batch)
-    rejects.write.mode("append").parquet(quarantine)
-    incoming = INC.stage(spark, incoming, new_work_dir(spark, "roster-batch"))
-    touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    stored = read_if_written(spark, table)
-    if stored is not None:
-        stored = stored.select(*STORE_COLUMNS).filter(F.col("_bucket").isin(touched))
-    if stored is None:
-        winners = incoming
-        kept = None
-    else:
-        inc_v = incoming.groupBy("matchId").agg(F.max(F.struct("_fetched_at", "_page_id")).alias("_in"))
-        old_v = stored.groupBy("matchId").agg(F.max(F.struct("_fetched_at", "_page_id")).alias("_old"))
-        newer = inc_v.join(old_v, "matchId", "left").filter(F.col("_old").isNull() | (F.col("_in") >= F.col("_old")))
-        winners = incoming.join(newer.select("matchId"), "matchId", "left_semi")
-        kept = stored.join(newer.select("matchId"), "matchId", "left_anti")
-    rewritten = winners if kept is None else kept.unionByName(winners.select(*STORE_COLUMNS))
-    staged = INC.stage(spark, rewritten.select(*STORE_COLUMNS), new_work_dir(spark, "roster-rewrite"))
-    INC.overwrite_partitions(staged, table, ["_bucket"])
+def add_versions(spark: SparkSession, batch: DataFrame, table: str, quarantine: str) -> None:
+    """Append the roster versions of one batch of pages; pages that don't parse go to ``quarantine``."""
+    versions = roster_versions(batch).persist()
+    try:
+        rejects = versions.where("players is null").select("page_id", "url", F.lit("malformed rostersData").alias("reason"))
+        rejects.write.mode("append").parquet(quarantine)
+        versions.where("players is not null").drop("url").write.mode("append").parquet(table)
+    finally:
+        versions.unpersist()
 
 
 def run_roster_stream(
@@ -80,25 +53,23 @@ def run_roster_stream(
     reader = spark.readStream.schema(CRAWL_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    quarantine = table + "-quarantine"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, batch, table, quarantine)
+        add_versions(spark, batch, table, table + "-quarantine")
 
-    query = (
-        stream.writeStream.foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    stream = reader.parquet(source).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    stream.trigger(availableNow=True).start().awaitTermination()
 
 
 def read_rosters(spark: SparkSession, table: str) -> DataFrame:
-    """The stored rosters; no rows where no page with rosters has come in yet."""
-    rows = read_if_written(spark, table)
-    return (spark.createDataFrame([], ROSTERS) if rows is None else rows).select(*ROSTER_COLUMNS)
+    """The current rosters; no rows where no page with rosters has come in yet."""
+    versions = read_if_written(spark, table)
+    if versions is None:
+        return spark.createDataFrame([], ROSTERS).select(*ROSTER_COLUMNS)
+    shown = F.max_by(F.struct("players", "date", "homeScore", "awayScore"), F.struct("fetched_at", "page_id"))
+    newest = versions.groupBy("matchId").agg(shown.alias("shown"))
+    each = newest.select("matchId", F.explode("shown.players").alias("p"), "shown.date", "shown.homeScore", "shown.awayScore")
+    return each.select("p.*", "date", "homeScore", "awayScore", "matchId").select(*ROSTER_COLUMNS)
 
 
 def roster_stream_ingest(spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None) -> DataFrame:

@@ -1,30 +1,76 @@
 """Feature refresh equals a rebuild; trained models reload and score the same."""
 
 import numpy as np
-from helpers import assert_same_rows
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from helpers import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from matchform.operators import features as FT
 from matchform.operators import joins as J
 from matchform.plans import forecast, ingest, models, refresh
 from matchform.plans.features import roster_days
+from matchform.plans.oracle import reference_sql
 from matchform.session import new_work_dir
 
 
 def test_refresh_equals_rebuild_and_settles(spark, data_dir):
     root = f"{data_dir}/sf0.001"
-    history = ingest.import_team_history(spark, root)
-    store = new_work_dir(spark, "feature-store-test")
-    base = refresh.history_team_rows(ingest.read_history(spark, history))
-    refresh.build_feature_store(J.attach_match_id(base, roster_days(spark, root)), store)
-    got = refresh.feature_table_refresh(spark, root, history=history, store=store).toPandas()
-    rows = refresh.history_team_rows(ingest.read_history(spark, history))
+    store = ingest.new_store(spark)
+    got = refresh.feature_table_refresh(spark, root, store).toPandas()
+    rows = refresh.history_team_rows(store.read("team_history"))
     full = FT.build_feature_table(J.attach_match_id(rows, roster_days(spark, root)))
     assert_same_rows(full, got)
-    again = refresh.feature_table_refresh(spark, root, history=history, store=store).toPandas()
+    again = refresh.feature_table_refresh(spark, root, store).toPandas()
     assert_same_rows(spark.createDataFrame(again), got)
 
 
+def updated_folder(spark, root, folder):
+    """The stored tables with what the page jobs append, as a folder of tables."""
+    history = ingest.league_page_ingest(spark, root).toPandas()
+    path = "raw/" + history.league + "/" + history.team_id.astype(str) + "-" + history.team + ".csv"
+    rows = history.assign(source_path=path)
+    for side in ("ppda", "ppda_allowed"):
+        pairs = zip(rows[f"{side}_att"], rows[f"{side}_def"], strict=True)
+        rows[side] = [{"att": None if a != a else a, "def": None if d != d else d} for a, d in pairs]
+    for name, new in (("team_matches", rows), ("rosters", ingest.roster_page_ingest(spark, root).toPandas())):
+        old = pq.read_table(f"{root}/{name}.parquet")
+        added = pa.Table.from_pandas(new[old.column_names], schema=old.schema, preserve_index=False)
+        pq.write_table(pa.concat_tables([old, added]), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_update_equals_a_build_over_all_rows(spark, data_dir, tmp_path, name):
+    root = f"{data_dir}/{name}"
+    want = duck(updated_folder(spark, root, tmp_path), reference_sql("feature_table_build"))
+    store = ingest.new_store(spark)
+    assert_same_rows(refresh.full_data_update(spark, root, store), want)
+    counts = {table: store.read(table).count() for table in ("team_history", "rosters", "features")}
+    assert_same_rows(refresh.full_data_update(spark, root, store), want)
+    assert counts == {table: store.read(table).count() for table in counts}
+
+
+def test_stopped_update_leaves_all_tables_as_they_were(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    store = ingest.new_store(spark)
+    ingest.stored_history(spark, root, store)
+    ingest.stored_rosters(spark, root, store)
+    before = {table: store.read(table).count() for table in ("team_history", "rosters")}
+
+    def stop(*changes):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "publish", stop)
+        with pytest.raises(RuntimeError):
+            refresh.full_data_update(spark, root, store)
+    assert before == {table: store.read(table).count() for table in before} and store.read("features") is None
+    whole = refresh.full_data_update(spark, root, store)
+    assert whole.count() == store.read("team_history").count() > before["team_history"]
+
+
 def test_outcome_model_reloads_identically(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     out = new_work_dir(spark, "outcome-test")
