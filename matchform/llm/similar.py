@@ -11,7 +11,9 @@ overestimates costs time, never a link: every set sees the same order.
 Members of one large group would still pair up with each other.  So every class is
 first compared with one class for each shingle of its prefix, the one with the
 fewest shingles of its own.  Later only pairs across the groups found are looked at.
-Every link is verified on the whole sets.
+Candidates whose marks differ too much go before they are gathered: each shingle
+flips one of ``MARKS`` bits of its set, so two sets differ in at least as many
+shingles as their marks differ in bits.  Every link is verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ MOST_MATCHES = 4
 #: Shingles that occur once, less than this often, and more often follow each other in a prefix.
 FREQUENT = 16
 
+#: Bits that tell sets of near copies apart which share most of their shingles.
+MARKS = 256
+_MARK_NAMES = [f"mark{i}" for i in range(MARKS // 64)]
+
 _WORD, _SHINGLE = RangeHasher(21), RangeHasher(22)
 
 
@@ -65,7 +71,7 @@ def spare(n: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Size and two hashes of every set."""
+    """Size, two hashes and the marks of every set."""
     for batch in batches:
         for words in words_of(batch["text"]):
             keys, bounds = shingle_sets(words, length)
@@ -76,10 +82,12 @@ def _signatures(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
             if len(full):
                 first[full] = np.add.reduceat(spread, bounds[full]).astype(np.int64)
                 second[full] = np.bitwise_xor.reduceat(mix(spread), bounds[full]).astype(np.int64)
+            flips = np.bincount(np.repeat(np.arange(words.n_rows), n) * MARKS + keys % MARKS, minlength=words.n_rows * MARKS)
+            marks = np.packbits((flips & 1).astype(bool).reshape(-1, MARKS), axis=1).view(np.int64)
             own = batch.slice(words.first_row, words.n_rows)
             yield pa.record_batch(
-                [own["key"], own["row"], own["text_key"], pa.array(n, pa.int32()), pa.array(first), pa.array(second)],
-                names=["key", "row", "text_key", "n", "first", "second"],
+                [own["key"], own["row"], own["text_key"], pa.array(n, pa.int32()), pa.array(first), pa.array(second), *map(pa.array, marks.T.copy())],
+                names=["key", "row", "text_key", "n", "first", "second", *_MARK_NAMES],
             )
 
 
@@ -203,7 +211,7 @@ def _choose_matches(n: int, places: np.ndarray, frequencies: np.ndarray, percent
     return 1 + int(np.argmin(costs))
 
 
-def _candidates(postings: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _candidates(postings: DataFrame, roots: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes of different groups that share enough of their prefixes."""
     grouped = postings.join(roots, postings["id"] == roots["node"], "left").select(
         postings["*"], F.coalesce("root", "id").alias("root")
@@ -229,12 +237,15 @@ def _candidates(postings: DataFrame, roots: DataFrame, percent: int) -> DataFram
             yield pa.record_batch([*kept.columns, *more], names=["id", "n", "single", "root", "key", "place", "matches"])
 
     offers = stored(own.mapInArrow(prefixes, "id long, n int, single int, root long, key long, place int, matches int"), "prefixes")
-    x, y = offers.alias("x"), offers.alias("y")
+    marked = offers.join(classes.select("id", *_MARK_NAMES), "id")
+    x, y = marked.alias("x"), marked.alias("y")
     needed, matches = _needed("x", "y", percent), F.least("x.matches", "y.matches")
     near = (F.col("x.key") == F.col("y.key")) & (F.col("x.id") > F.col("y.id")) & (F.col("x.root") != F.col("y.root"))
     for side in "xy":  # the first shared shingles of a similar pair lie this far in front
         near &= F.col(f"{side}.n") - F.col(f"{side}.single") >= needed
         near &= F.col(f"{side}.n") - F.col(f"{side}.place") + matches > needed
+    apart = sum(F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in _MARK_NAMES)
+    near &= apart <= F.col("x.n") + F.col("y.n") - 2 * needed
     pairs = x.join(y, near).groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     return pairs.agg(F.count("*").alias("shared"), F.first(matches).alias("matches")).where("shared >= matches").select("a", "b")
 
@@ -248,15 +259,15 @@ def _grouped(df: DataFrame, text: str, length: int, percent: int) -> DataFrame:
     docs = df.select(
         F.col("row").cast("long").alias("key"), _number("row", text).alias("row"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text")
     )
-    schema = "key long, row long, text_key long, n int, first long, second long"
+    schema = "key long, row long, text_key long, n int, first long, second long, " + ", ".join(f"{name} long" for name in _MARK_NAMES)
     signed = stored(docs.mapInArrow(lambda batches: _signatures(batches, length), schema), "signatures")
-    own = signed.where("n > 0").groupBy("n", "first", "second").agg(F.min(F.struct("row", "text_key")).alias("one"), F.min("key").alias("key"))
-    classes = stored(own.select(F.col("one.row").alias("id"), "n", "first", "second", "one.text_key", "key"), "classes")
+    own = signed.where("n > 0").groupBy("n", "first", "second").agg(F.min(F.struct("row", "text_key")).alias("one"), F.min("key").alias("key"), *[F.min(m).alias(m) for m in _MARK_NAMES])
+    classes = stored(own.select(F.col("one.row").alias("id"), "n", "first", "second", "one.text_key", "key", *_MARK_NAMES), "classes")
 
     postings = _postings(docs, classes, length, percent)
     close = _verified(stored(_with_centres(postings, percent), "pairs"), docs, classes, length, percent)
     roots = component_roots(close)
-    across = _verified(stored(_candidates(postings, roots, percent), "pairs"), docs, classes, length, percent)
+    across = _verified(stored(_candidates(postings, roots, classes, percent), "pairs"), docs, classes, length, percent)
     roots = component_roots(close.unionAll(across))
 
     named = classes.join(roots, classes["id"] == roots["node"], "left").select("n", "first", "second", "key", F.coalesce("root", "id").alias("group"))
