@@ -26,8 +26,11 @@ from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A worker forgets what it has encoded after so many different stretches.
-CACHED_STRETCHES = 1_000_000
+#: A worker forgets what it has encoded after so many different stretches, or so many characters in them.
+CACHED_STRETCHES = 300_000
+CACHED_CHARACTERS = 1 << 24
+#: Ids that are decoded at a time.
+DECODED_IDS = 1 << 18
 #: Matrix cells that one pass of the merge loop works on.
 CELLS = 1 << 19
 #: Longer pieces go through a tree of their own.
@@ -46,9 +49,11 @@ class _Codes(dict):
 
     def __init__(self) -> None:
         self.new: list[str] = []
+        self.characters = 0
 
     def __missing__(self, stretch: str) -> int:
         code = self[stretch] = len(self)
+        self.characters += len(stretch)
         self.new.append(stretch)
         return code
 
@@ -209,7 +214,7 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of ids of each text."""
-        if len(self.codes) > CACHED_STRETCHES:
+        if len(self.codes) > CACHED_STRETCHES or self.codes.characters > CACHED_CHARACTERS:
             self._forget()
         number = self.codes.__getitem__
         codes = [np.fromiter(map(number, _STRETCH.findall(t)), dtype=np.int32) for t in texts]
@@ -238,15 +243,21 @@ def load_bpe(path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
     return ByteBpe(path, pattern)
 
 
+def slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """First row and the one after the last, ``most`` of all sizes at a time or a single row."""
+    ends = np.cumsum(sizes.astype(np.int64) + 64)
+    first = 0
+    while first < len(ends):
+        done = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, done + most, side="right")))
+        yield first, last
+        first = last
+
+
 def text_slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, list[str]]]:
     """Rows of a text column, about ``size`` bytes at a time; null counts as empty."""
-    weights = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + 64)
-    first = 0
-    while first < len(texts):
-        done = weights[first - 1] if first else 0
-        last = max(first + 1, int(np.searchsorted(weights, done + size, side="right")))
+    for first, last in slices(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), size):
         yield first, [t or "" for t in texts.slice(first, last - first).to_pylist()]
-        first = last
 
 
 def _with_column(batch: pa.RecordBatch, first: int, name: str, values: pa.Array) -> pa.RecordBatch:
@@ -282,11 +293,14 @@ def decode_ids(df: DataFrame, path: str, ids: str = "ids", to: str = "decoded")
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(path)
         for batch in batches:
-            lists = batch.column(batch.schema.get_field_index(ids))
-            data, lengths = bpe.decode(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
-            ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
-            offsets = np.concatenate([[0], np.concatenate([[0], np.cumsum(lengths)])[ends]]).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes())]
-            yield _with_column(batch, 0, to, pa.Array.from_buffers(pa.binary(), len(lists), buffers))
+            column = batch.column(batch.schema.get_field_index(ids))
+            sizes = pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False)
+            for first, last in slices(sizes, DECODED_IDS):
+                found = column.slice(first, last - first).flatten().to_numpy(zero_copy_only=False)
+                parts = [bpe.decode(found[i : i + DECODED_IDS]) for i in range(0, len(found), DECODED_IDS)]
+                lengths = np.concatenate([[0], *[own for _, own in parts]])
+                ends = np.concatenate([[0], np.cumsum(sizes[first:last], dtype=np.int64)])
+                buffers = [None, pa.py_buffer(np.cumsum(lengths)[ends].astype(np.int32)), pa.py_buffer(b"".join(data for data, _ in parts))]
+                yield _with_column(batch, first, to, pa.Array.from_buffers(pa.binary(), last - first, buffers))
 
     return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(to, T.BinaryType())]))
