@@ -242,15 +242,23 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?<=(^|\s)\S) (?=\S(\s|$))", "")
 
 
-def train_toxicity(labelled: DataFrame, most: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Fit on at most ``most`` texts of each label; ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (0, 1 or null)."""
-    known = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull()).select("doc_id", "text", "toxic")
+def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> ToxicityModel:
+    """Fit on at most ``most`` texts of each label.
+
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0, 1
+    or null).  Texts are chosen by a hash of their id before any text is read;
+    ids and texts that are null, and labels without a text, take no part.
+    """
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    known = known.join(docs.where(F.col("text").isNotNull()).select("doc_id"), "doc_id", "left_semi")
     counts = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
-    order = [F.xxhash64("doc_id"), F.xxhash64("text")]
-    chosen = known.where("toxic = 1").orderBy(*order).limit(most).unionAll(known.where("toxic = 0").orderBy(*order).limit(most))
-    rows = chosen.select(normalised(F.col("text")).alias("text"), "toxic").collect()
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = [known.where(F.col("toxic") == label).orderBy(*order).limit(most) for label in (1, 0)]
+    toxic = {row["doc_id"]: row["toxic"] == 1 for row in chosen[0].unionAll(chosen[1]).collect()}
+    texts = docs.where(F.col("doc_id").isin(list(toxic))).select("doc_id", normalised(F.col("text")).alias("text"))
+    rows = sorted(texts.where(F.col("text").isNotNull()).collect())
     share = counts.get(1, 0) / max(1, sum(counts.values()))
-    return fit_toxicity([r["text"] for r in rows], [r["toxic"] == 1 for r in rows], share)
+    return fit_toxicity([r["text"] for r in rows], [toxic[r["doc_id"]] for r in rows], share)
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -230,3 +230,25 @@ def test_toxicity_of_unseen_texts():
     assert sum(hits) / len(hits) > 0.95
     assert model.score(pa.array(["you b.l.o.c.k.h.e.a.d"]))[0] >= 0.5
     assert (model.score(pa.array(["", None])) < 0.5).all()
+
+
+def test_toxicity_is_learnt_from_labelled_documents(spark, empty):
+    # Invented texts; labels without a text, texts without a label and nulls take no part.
+    rng = random.Random(4)
+    plain = [" ".join(rng.choices(["river", "stone", "winter", "garden", "window", "letter"], k=30)) for _ in range(300)]
+    rows = [(i, f"{t} you blockhead" if i % 3 == 0 else t, 7, "clash") for i, t in enumerate(plain)] + [(900, None, 7, "x"), (None, "lone", 7, "x"), (901, "", 7, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n long, score string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)] + [(900, 1), (902, 1), (None, 0), (250, None)], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(docs, labels)
+    scored = toxicity.score_toxicity(docs, model).collect()
+    assert len(scored) == len(rows)
+    assert all((r.score >= 0.5) == (r.text is not None and "blockhead" in r.text) for r in scored)
+    assert toxicity.score_toxicity(empty.select("doc_id", "text"), toxicity.train_toxicity(docs.limit(0), labels)).count() == 0
+
+
+def test_long_texts_decode_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "DECODED_IDS", 100)
+    texts = ["word and word, " * n for n in (1, 400, 0, 3)] + [None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    coded = bpe.decode_ids(bpe.encode_texts(docs, vocabulary()), vocabulary()).collect()
+    assert {r.doc_id: bytes(r.decoded).decode() for r in coded} == {i: t or "" for i, t in enumerate(texts)}
