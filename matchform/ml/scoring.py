@@ -45,6 +45,12 @@ def cross_entropy(scores: Column, label: Column) -> Column:
     return lse - F.element_at(scores, label + 1)
 
 
+def binary_cost(p: Column, label: Column, margin: float = 1e-15) -> Column:
+    """Cross-entropy of the probability ``p`` of label 1, kept off 0 and 1 so that it stays finite."""
+    held = F.greatest(F.lit(margin), F.least(F.lit(1.0 - margin), p))
+    return -label * F.log(held) - (1 - label) * F.log(1 - held)
+
+
 def softmax(scores: Column) -> Column:
     top = F.array_max(scores)
     total = F.aggregate(scores, F.lit(0.0), lambda acc, s: acc + F.exp(s - top))

@@ -139,10 +139,9 @@ def season_features(
     averages = AVERAGES if averages is None else averages
     form = FORM if form is None else form
     sums = list(dict.fromkeys([*totals, *averages]))
-    block = "_block" if blocked else None
-    df = rows.withColumn("_block", month_block(F.col("datetime"))) if blocked else rows
-    spec = RunningSpec(group=SEASON, order=list(order), sums=sums, lasts=list(form), n=n, block=block)
-    out = running(df, spec)
+    ranges = "datetime" if blocked else None
+    spec = RunningSpec(group=SEASON, order=list(order), sums=sums, lasts=list(form), n=n, ranges=ranges)
+    out = running(rows, spec)
     p = spec.prefix
     before = f"{p}before"
     exprs = [f"CAST({p}sum_{c} AS BIGINT) AS `{name}`" for c, name in totals.items()]
@@ -152,7 +151,7 @@ def season_features(
     ]
     exprs += [f"CAST({p}last_{c} AS DOUBLE) / {float(n)}D AS `{name}`" for c, name in form.items()]
     internal = {f"{p}sum_{c}" for c in sums} | {f"{p}last_{c}" for c in form}
-    internal |= {before, f"{p}position", "_block"}
+    internal |= {before, f"{p}position"}
     kept = [f"`{c}`" for c in out.columns if c not in internal]
     return out.selectExpr(*kept, *exprs)
 

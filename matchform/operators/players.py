@@ -165,6 +165,44 @@ def squad_leaders(rosters: DataFrame) -> DataFrame:
     )
 
 
+def lineup_strength(rosters: DataFrame) -> DataFrame:
+    """Per match and team: how dangerous the starters were earlier in the season, and how many started last time too.
+
+    Earlier rows count for any team, in order of match day and match id.  The
+    team's last match is found by its number in the season, so two lineups meet
+    player by player and not as whole sets.
+    """
+    days = match_days(rosters)
+    spec = RunningSpec(group=("team_id", "season"), order=[order_sql("match_day"), order_sql("matchId")], ranges="match_day", prefix="_lu_")
+    matches = running(days, spec).withColumnRenamed("_lu_position", "match_no")
+
+    threat = F.coalesce("xG", F.lit(0.0)) + F.coalesce("xA", F.lit(0.0))
+    when = days.select("matchId", "season", "match_day").distinct()
+    played = rosters.groupBy("player_id", "matchId").agg(F.sum("time").alias("minutes"), F.sum(threat).alias("threat")).join(when, "matchId")
+    earlier = Window.partitionBy("player_id", "season").orderBy("match_day", "matchId").rowsBetween(Window.unboundedPreceding, -1)
+    form = played.select("player_id", "matchId", F.sum("minutes").over(earlier).alias("minutes"), F.sum("threat").over(earlier).alias("threat"))
+
+    starters = rosters.filter(F.col("positionOrder") != SUBSTITUTE_ORDER).select("matchId", "team_id", "player_id").distinct()
+    numbered = starters.join(matches.select("matchId", "team_id", "season", "match_no"), ["matchId", "team_id"])
+    before = numbered.select("team_id", "season", "player_id", (F.col("match_no") + 1).alias("match_no"), F.lit(1).alias("returned"))
+    each = numbered.join(form, ["player_id", "matchId"]).join(before, ["team_id", "season", "player_id", "match_no"], "left")
+    lineups = each.groupBy("matchId", "team_id").agg(
+        F.count("*").alias("starters"),
+        F.sum("minutes").alias("minutes"),
+        F.sum(F.when(F.col("minutes") > 0, 90 * F.col("threat") / F.col("minutes"))).alias("threat"),
+        F.count("returned").alias("returned"),
+    )
+    return matches.join(lineups, ["matchId", "team_id"], "left").select(
+        "matchId",
+        "team_id",
+        F.col("match_day").alias("match_date"),
+        F.coalesce("starters", F.lit(0)).cast("bigint").alias("starters"),
+        F.coalesce("minutes", F.lit(0)).cast("bigint").alias("prior_minutes"),
+        F.coalesce("threat", F.lit(0.0)).alias("threat_per90"),
+        F.when(F.col("match_no") > 1, F.coalesce("returned", F.lit(0))).cast("bigint").alias("returning_starters"),
+    )
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 

@@ -167,3 +167,37 @@ def fit_preprocessing(fit_rows: DataFrame, numeric: Sequence[str], categorical:
     mins = [row[3 * i + 1] for i in range(k)]
     maxs = [row[3 * i + 2] for i in range(k)]
     return Preprocessing(list(numeric), means, mins, maxs, list(row[3 * k] or []), fill)
+
+
+def category_slots(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column``, ``value`` (as text) and ``slot`` (from 0) of every distinct value; a column's own order decides."""
+    found = None
+    for name in columns:
+        values = df.select(F.col(name).alias("v")).where(F.col("v").isNotNull()).distinct()
+        ranked = values.select(F.lit(name).alias("column"), F.col("v").cast("string").alias("value"), F.row_number().over(Window.orderBy("v")).alias("place"))
+        found = ranked if found is None else found.unionAll(ranked)
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column"))
+    return found.select("column", "value", (F.row_number().over(Window.orderBy(order, "place")) - 1).cast("int").alias("slot"))
+
+
+def encode_rows(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], target: str) -> DataFrame:
+    """Add ``features`` (numeric values, then one 0/1 slot per category) and ``target``.
+
+    Slots are those of all rows of ``df``; after that, rows without one of the
+    numeric values are dropped.  A missing category has zeros in all of its
+    slots.  Points as a target become classes: above 2 counts as 2.
+    """
+    values = F.array(*[F.col(c).cast("double") for c in numeric])
+    goal = F.col(target).cast("double")
+    rows = df.na.drop(subset=list(numeric)).withColumn("target", F.least(goal, F.lit(2.0)) if target == "pts" else goal)
+    if not categorical:
+        return rows.withColumn("features", values)
+    slots = category_slots(df, categorical)
+    for i, name in enumerate(categorical):
+        own = slots.where(F.col("column") == name).select(F.col("value").alias(f"_value{i}"), F.col("slot").alias(f"_slot{i}"))
+        rows = rows.join(own, F.col(name).cast("string") == F.col(f"_value{i}"), "left").drop(f"_value{i}")
+    taken = F.array(*[F.col(f"_slot{i}") for i in range(len(categorical))])
+    size = slots.agg(F.count("*").cast("int").alias("_slots"))
+    flags = F.when(F.col("_slots") > 0, F.transform(F.sequence(F.lit(0), F.col("_slots") - 1), lambda s: F.coalesce(F.array_contains(F.array_compact(taken), s), F.lit(False)).cast("double")))
+    encoded = rows.join(size, F.lit(True)).withColumn("features", F.concat(values, F.coalesce(flags, F.array().cast("array<double>"))))
+    return encoded.drop("_slots", *[f"_slot{i}" for i in range(len(categorical))])

@@ -1,10 +1,13 @@
 """Running window features over each team's season.
 
 Every feature is a function of strictly earlier rows of the same group
-(``team_id``, ``season``) in a fixed order.  Two plans compute the same values:
+(``team_id``, ``season``) in a fixed order.  Three plans compute the same values:
 
 * ``block=None``: one window per group.  One shuffle, but a group is one task,
   so a team holding a large share of all rows becomes a straggler.
+* ``ranges=<column>``: rows are sorted into ranges of about equal size by group
+  and that column, the first of the order, and each range is a block (below).
+  However many rows one group has, no task gets more than a range of them.
 * ``block=<column>``: an exact two-level prefix sum.  Rows are windowed within
   (group, block), where the block column (the month of kick-off) is
   non-decreasing in the order.  A small table of per-block totals and last-n
@@ -18,11 +21,13 @@ is built with a few calls into the JVM.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchform.session import new_work_dir
+
 EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -47,6 +52,7 @@ class RunningSpec:
     n: int = 3
     prefix: str = "_run_"
     block: str | None = None
+    ranges: str | None = None
 
 
 def _q(name: str) -> str:
@@ -59,11 +65,26 @@ def _cols(names) -> str:
 
 def running(df: DataFrame, spec: RunningSpec) -> DataFrame:
     """Add the running columns of ``spec`` to every row of ``df``."""
+    if spec.ranges:
+        return _running_blocked(in_ranges(df, spec), replace(spec, block=f"{spec.prefix}range")).drop(f"{spec.prefix}range")
     if spec.block is None:
         return _running_single(df, spec)
     return _running_blocked(df, spec)
 
 
+def in_ranges(df: DataFrame, spec: RunningSpec) -> DataFrame:
+    """Number the ranges of rows by group and time, as large as the session sizes its partitions.
+
+    Rows that are equal in these columns share a range.  The table is stored, so
+    that every later step sees the same ranges.
+    """
+    dealt = df.repartitionByRange(*[F.col(c) for c in (*spec.group, spec.ranges)])
+    numbered = dealt.withColumn(f"{spec.prefix}range", F.spark_partition_id())
+    path = new_work_dir(df.sparkSession, "ranges")
+    numbered.write.parquet(path)
+    return df.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
 def _running_single(df: DataFrame, spec: RunningSpec) -> DataFrame:
     p, n = spec.prefix, spec.n
     group = _cols(spec.group)

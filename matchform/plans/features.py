@@ -9,7 +9,7 @@ from matchform.operators import features as FT
 from matchform.operators import joins as J
 from matchform.operators.windows import RunningSpec, running
 from matchform.session import new_work_dir
-from matchform.sources import loads, sinks
+from matchform.sources import csv_store, loads, sinks
 from matchform.sources.tables import read_table
 
 
@@ -99,9 +99,8 @@ def recent_form(spark: SparkSession, root: str) -> DataFrame:
 
 def match_numbers(spark: SparkSession, root: str) -> DataFrame:
     """1-based chronological number of each match within its team's season."""
-    rows = _team_rows(spark, root).withColumn("_block", FT.month_block(F.col("datetime")))
-    spec = RunningSpec(group=FT.SEASON, order=FT.history_order(), block="_block", prefix="_mn_")
-    out = running(rows, spec)
+    spec = RunningSpec(group=FT.SEASON, order=FT.history_order(), ranges="datetime", prefix="_mn_")
+    out = running(_team_rows(spark, root), spec)
     return out.select(
         "team_id", "season", "datetime", "h_a", "scored", "missed",
         F.col("_mn_position").alias("match_number"),
@@ -117,7 +116,7 @@ def opponent_feature_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, root: str, blocked: bool = True) -> DataFrame:
-    """The feature table as a lazy plan (not stored)."""
+    """The feature table, computed but not stored as a whole."""
     return FT.build_feature_table(team_rows_with_ids(spark, root), blocked=blocked)
 
 
@@ -134,3 +133,13 @@ def as_written_features(spark: SparkSession, root: str) -> DataFrame:
     rows = loads.load_team_matches(read_table(spark, root, "team_matches")).rows
     with_ids = J.attach_match_id(rows, roster_days(spark, root))
     return FT.as_written_feature_table(with_ids)
+
+
+def features_from_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build and store the feature table from CSV files: one per team under ``folder``, and its rosters."""
+    rows = loads.team_rows(csv_store.read_team_history_csv(spark, folder))
+    rosters = csv_store.read_rosters_csv(spark, f"{folder.rstrip('/')}/Rosters")
+    path = out or new_work_dir(spark, "feature_table")
+    table = FT.build_feature_table(J.attach_match_id(rows, match_days(rosters)))
+    sinks.write_features(table, path)
+    return sinks.read_back(spark, table, path)

@@ -17,6 +17,7 @@ from matchform.operators import prep as PR
 from matchform.plans.features import feature_table
 from matchform.session import new_work_dir
 from matchform.sources import loads
+from matchform.sources.sinks import read_features
 from matchform.sources.tables import read_table
 
 OUTCOME_INPUTS = PR.FORM_FEATURES + PR.SIDE_SLOTS
@@ -150,6 +151,24 @@ def outcome_metrics_fixed_weights(spark: SparkSession, root: str, weights=None)
     )
 
 
+# Example win-probability model: a logistic curve over in-match figures.
+DEFAULT_WIN_MODEL = {"intercept": -2.2, "npxG": 0.9, "deep": 0.05, "home": 0.3}
+
+
+def win_cost_fixed_weights(spark: SparkSession, root: str, model: dict | None = None) -> DataFrame:
+    """Binary cross-entropy and accuracy of a given win-probability model per league and season."""
+    m = model or DEFAULT_WIN_MODEL
+    rows = loads.team_rows(read_table(spark, root, "team_matches")).na.drop(subset=["deep", "npxG"])
+    home = F.when(F.col("h_a") == "h", m["home"]).otherwise(0.0)
+    z = m["intercept"] + m["npxG"] * F.col("npxG") + m["deep"] * F.col("deep") + home
+    scored = rows.withColumn("p", 1 / (1 + F.exp(-z)))
+    return scored.groupBy("league", "season").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(SC.binary_cost(F.col("p"), F.col("wins"))).alias("cost"),
+        F.avg(((F.col("wins") == 1) == (F.col("p") >= 0.5)).cast("double")).alias("accuracy"),
+    )
+
+
 # ------------------------------------------------------------------ goal models
 
 
@@ -241,6 +260,26 @@ def goal_model_evaluation(spark: SparkSession, root: str, band: float = 0.5) ->
     )
 
 
+def encoded_training_rows(
+    spark: SparkSession,
+    root: str,
+    table: str | None = None,
+    leagues=None,
+    seasons=None,
+    numeric=tuple(PR.TOTAL_FEATURES),
+    categorical=("h_a", "season"),
+    target: str = "scored",
+) -> DataFrame:
+    """Model rows from a stored feature table, for any numeric, categorical and target columns.
+
+    ``table`` is the folder of the feature table; without it, one is built and
+    stored first.
+    """
+    stored = stored_feature_table(spark, root) if table is None else read_features(spark, table)
+    rows = PR.encode_rows(PR.filter_scope(stored, leagues, seasons), numeric, categorical, target)
+    return rows.select("team_id", "datetime", "matchId", "features", "target")
+
+
 # ------------------------------------------------------------------ networks
 
 
@@ -343,6 +382,32 @@ def softmax_outcome_fit(spark: SparkSession, root: str, seed: int = 7) -> DataFr
     )
 
 
+def season_forward_evaluation(spark: SparkSession, root: str, table: str | None = None, seed: int = 7) -> DataFrame:
+    """Judge the outcome model season by season, trained on nothing but the seasons before.
+
+    All trainings read one stored feature table (``table``, or one that is built
+    first).  ``majority_acc`` is the share of the class most common in training.
+    """
+    stored = stored_feature_table(spark, root) if table is None else read_features(spark, table)
+    rows = PR.model_rows(stored, PR.FORM_FEATURES).filter(F.col("label").isNotNull())
+    seasons = [r[0] for r in rows.select("season").distinct().orderBy("season").collect()]
+    results = []
+    for season in seasons[1:]:
+        data = rows.filter(F.col("season") <= season).withColumn("_test", (F.col("season") == season).cast("int"))
+        net, _, _ = train_outcome_network(data, OUTCOME_INPUTS, seed=seed)
+        tested = data.filter(F.col("_test") == 1).withColumn("scores", network_score_column(net, OUTCOME_INPUTS))
+        figures = tested.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg((SC.predicted_class(F.col("scores")) == F.col("label")).cast("double")).alias("acc"),
+            F.avg(SC.cross_entropy(F.col("scores"), F.col("label"))).alias("loss"),
+        ).first()
+        train_rows = data.filter(F.col("_test") == 0).count()
+        results.append((season, train_rows, figures["rows"], _majority_floor(data), figures["acc"], figures["loss"]))
+    return spark.createDataFrame(
+        results, "season int, train_rows bigint, test_rows bigint, majority_acc double, test_acc double, test_loss double"
+    )
+
+
 PRESETS = {
     "season_totals": {"numeric": PR.TOTAL_FEATURES, "batch": 100, "rate": 0.2, "epochs": 30},
     "recent_form": {"numeric": PR.FORM_FEATURES, "batch": 200, "rate": 0.5, "epochs": 30},

@@ -46,3 +46,8 @@ def substitution_events(spark: SparkSession, root: str) -> DataFrame:
 def player_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Players whose stored name varies, and whether normalising resolves it."""
     return PL.name_conflicts(read_table(spark, root, "rosters"))
+
+
+def starting_lineup_strength(spark: SparkSession, root: str) -> DataFrame:
+    """How dangerous and how settled each starting eleven is before each match."""
+    return PL.lineup_strength(_rosters(spark, root))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.ml.ratings import rate_teams
+from matchform.operators import joins as J
 from matchform.operators import tables as TB
+from matchform.plans.features import team_rows_with_ids
 from matchform.sources import loads
 from matchform.sources.tables import read_table
 
@@ -59,3 +62,14 @@ def latest_team_matches(spark: SparkSession, root: str, k: int = 5) -> DataFrame
     """Each team's five most recent matches, latest first."""
     out = TB.latest_matches(_rows(spark, root), k=k)
     return out.select("team_id", "team", "datetime", "h_a", "scored", "missed", "result", "recency")
+
+
+def team_strength_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every team's strength in goals per season, adjusted for its opponents and home advantage.
+
+    All matches whose two team rows are known count, those of cups too, which
+    makes the teams of different leagues comparable.
+    """
+    rows = J.opponent_values(team_rows_with_ids(spark, root), {"team_id": "away", "h_a": "away_side"})
+    known = rows.where("h_a = 'h' and away_side = 'a' and away <> team_id")
+    return rate_teams(known.selectExpr("season", "team_id as home", "away", "scored - missed as margin"))

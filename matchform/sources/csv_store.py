@@ -1,10 +1,10 @@
 """Read team histories and rosters kept as CSV files.
 
 Team histories live one file per team, ``<root>/<league>/<team_id>-<team>.csv``,
-with an unnamed index column first and the pressing figures as dotted
-headers (``ppda.att``).  The roster file's column order follows the pages it
-came from, so both are read by header name, every value as text, and cast to
-the declared types; text that does not convert becomes NULL.
+with an unnamed index column first and the pressing figures as dotted headers
+(``ppda.att``).  The order of columns may differ from file to file, so each file is
+read by its own header, every value as text, and cast to the declared types; text
+that does not convert, and columns that a file lacks, become NULL.
 """
 
 from __future__ import annotations
@@ -15,10 +15,26 @@ from pyspark.sql import functions as F
 from matchform.schemas import MATCH_FIELDS, ROSTERS
 
 
-def _text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """All files under ``path`` as text; a file whose header differs from the first one's stops the read."""
-    first = spark.read.option("header", True).csv(path)
-    return spark.read.schema(first.schema).option("header", True).option("enforceSchema", False).csv(path)
+#: Columns that a file can have.
+MOST_COLUMNS = 64
+
+
+def _text_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """The columns ``names`` of all files under ``path`` as text, and the ``path`` of each row's file.
+
+    A file's header is its row that holds the first three of the names as values.
+    """
+    fields = [f"c{i}" for i in range(MOST_COLUMNS)]
+    raw = spark.read.schema(", ".join(f"{c} string" for c in fields)).csv(path)
+    rows = raw.select(F.col("_metadata.file_path").alias("path"), F.array(*fields).alias("values"))
+    is_header = F.lit(True)
+    for name in names[:3]:
+        is_header &= F.array_contains("values", name)
+    is_header = F.coalesce(is_header, F.lit(False))  # a missing value leaves it open whether the array has a name
+    places = F.struct(*[F.array_position("values", name).cast("int").alias(f"p{i}") for i, name in enumerate(names)])
+    headers = rows.where(is_header).groupBy("path").agg(F.first(places).alias("at"))
+    found = rows.where(~is_header).join(headers, "path")
+    return found.select("path", *[F.expr(f"try_element_at(values, nullif(at.p{i}, 0))").alias(name) for i, name in enumerate(names)])
 
 
 def _cast(name: str, kind) -> F.Column:
@@ -30,7 +46,7 @@ def _cast(name: str, kind) -> F.Column:
 
 
 def _decoded_path() -> F.Column:
-    path = F.col("_metadata.file_path")
+    path = F.col("path")
     return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
@@ -40,7 +56,8 @@ def read_team_history_csv(spark: SparkSession, root: str) -> DataFrame:
     The result has the stored team match shape: ``source_path``, the match
     fields and the ``ppda`` / ``ppda_allowed`` structs.
     """
-    raw = _text_csv(spark, f"{root.rstrip('/')}/*/*.csv")
+    dotted = [f"{side}.{part}" for side in ("ppda", "ppda_allowed") for part in ("att", "def")]
+    raw = _text_csv(spark, f"{root.rstrip('/')}/*/[0-9]*-*.csv", [*[n for n, _ in MATCH_FIELDS], *dotted])
     fields = [_cast(n, k) for n, k in MATCH_FIELDS]
 
     def pressing(prefix):
@@ -51,6 +68,6 @@ def read_team_history_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_rosters_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The roster file, columns taken by header name and cast to the roster types."""
-    raw = _text_csv(spark, path)
+    """The roster files under ``path``, columns taken by header name and cast to the roster types."""
+    raw = _text_csv(spark, path, [f.name for f in ROSTERS.fields])
     return raw.select(*[_cast(f.name, f.dataType) for f in ROSTERS.fields])

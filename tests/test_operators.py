@@ -5,6 +5,7 @@ All teams, matches and figures in this file are made up for the tests.
 
 import datetime as dt
 import random
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from matchform.operators import features as FT
 from matchform.operators import joins as J
 from matchform.operators import prep as PR
 from matchform.operators import profile as PF
-from matchform.operators.windows import RunningSpec, month_block, order_sql, running
+from matchform.operators.windows import RunningSpec, in_ranges, month_block, order_sql, running
 
 BASE = dt.datetime(2020, 8, 20, 15, 0)
 
@@ -52,6 +53,24 @@ def test_blocked_equals_single_window(spark):
     assert np.allclose(a["_run_max_xG"].astype(float), b["_run_max_xG"].astype(float), equal_nan=True)
 
 
+def test_one_busy_team_is_dealt_into_even_ranges(spark):
+    rng = random.Random(6)
+    days = sorted(rng.sample(range(100_000), 3000))
+    rows = [(1, 2020, BASE + dt.timedelta(minutes=d), rng.randint(0, 3), rng.randint(0, 4)) for d in days]
+    rows += [(team, 2020, BASE + dt.timedelta(days=i), 1, 1) for team in range(2, 6) for i in range(20)]
+    df = spark.createDataFrame(rows, "team_id long, season int, datetime timestamp_ntz, pts int, scored int")
+    spec = RunningSpec(group=("team_id", "season"), order=[order_sql("datetime")], sums=["pts"], lasts=["pts"], maxes=["scored"], ranges="datetime")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in in_ranges(df, spec).groupBy("_run_range").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) == 8 and max(sizes) < 2 * len(rows) / len(sizes)
+    key = ["team_id", "_run_position"]
+    a, b = (running(df, s).toPandas().sort_values(key).reset_index(drop=True) for s in (spec, replace(spec, ranges=None)))
+    assert a.equals(b[a.columns].astype(a.dtypes))
+
+
 def test_six_match_season(spark):
     df = season_rows(spark, [3, 1, 0, 3, 3, 1])
     out = FT.season_features(df, [order_sql("datetime")], totals={"pts": "season_points"}, averages={"pts": "avg"}, form={"pts": "form"})
