@@ -58,7 +58,7 @@ def boilerplate_lines(found: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
 
 
 def remove_spread_lines(df: DataFrame, text: str = "text", site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """Take boilerplate lines out of ``text`` and add ``n_lines`` and ``n_removed``.
+    """Take boilerplate lines out of ``text`` and add ``n_lines`` and ``n_removed``, in place of columns of these names.
 
     Lines are compared without surrounding spaces; blank lines never count.  A
     null site is no site.  Null texts stay null, with no lines; texts of nothing
@@ -82,7 +82,7 @@ def remove_spread_lines(df: DataFrame, text: str = "text", site: str = "source",
     before = F.coalesce(F.size(lines), F.lit(0))
     after = F.coalesce(F.size(F.filter(F.split("_kept", "\n"), lambda x: F.trim(x) != "")), F.lit(0))
     return cleaned.select(
-        *[F.col("_kept").alias(c) if c == text else F.col(c) for c in df.columns],
+        *[F.col("_kept").alias(c) if c == text else F.col(c) for c in df.columns if c not in ("n_lines", "n_removed")],
         before.alias("n_lines"),
         (before - after).alias("n_removed"),
     )

@@ -29,7 +29,8 @@ WINDOW = 5
 #: Smallest share of characters that must be left after cleaning.
 LEAST_KEPT = 0.5
 
-SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*(\s|$)"""
+#: Full stops and question marks of Latin, Chinese, Indic, Urdu, Arabic and Ethiopic script.
+SENTENCE_END = r"""[.!?…。！？।॥۔؟።]["'”’»)\]]*(\s|$)"""
 NOISE_MARK = r"([!?#*$%&|<>~=_^])\1"
 SEPARATOR = r"(^|\s)[|»›•·>/]+(\s|$)"
 FURNITURE = (
@@ -83,7 +84,7 @@ def _covered(windows: Column) -> Column:
 
 
 def judge_documents(df: DataFrame, text: str = "text") -> DataFrame:
-    """Add the cleaned text, the counts behind the verdict, and ``kept``.
+    """Add the cleaned text, the counts behind the verdict, and ``kept``, in place of any columns of these names.
 
     New columns: ``cleaned``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier one),

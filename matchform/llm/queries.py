@@ -71,7 +71,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the passages that stand elsewhere too."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     words = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    kept = F.regexp_replace(words, "^ | $", "")
+    kept = F.regexp_replace(words, r"^ | \z", "")
     return passages.remove_repeated_passages(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256")
     )

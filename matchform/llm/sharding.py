@@ -101,12 +101,12 @@ def assign_shards(df: DataFrame, shards: int, text: str = "text") -> DataFrame:
 
     Keeps all columns but ``text`` and adds ``size`` (UTF-8 bytes and 1 for the
     row's end), ``text_crc32``, ``shard`` and ``slot``, a number without gaps
-    in the shard.  Null texts count as empty.  Equal texts share a shard, so a
+    in the shard, in place of columns of these names.  Null texts count as empty.  Equal texts share a shard, so a
     text that fills more than a shard's part makes that shard larger.  With
     fewer groups than shards, some shards stay empty.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    kept = [c for c in df.columns if c != text]
+    kept = [c for c in df.columns if c not in (text, "size", "text_crc32", "shard", "slot")]
     rows = stored(
         df.select(
             *kept,

@@ -252,3 +252,18 @@ def test_long_texts_decode_in_slices(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     coded = bpe.decode_ids(bpe.encode_texts(docs, vocabulary()), vocabulary()).collect()
     assert {r.doc_id: bytes(r.decoded).decode() for r in coded} == {i: t or "" for i, t in enumerate(texts)}
+
+
+def test_columns_of_result_names_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "One line.\nAnother line.", "s", 5, 5, 5)], "doc_id long, text string, source string, n_lines long, size long, slot long")
+    cleaned = lines.remove_spread_lines(docs)
+    assert (cleaned.select("n_lines", "n_removed").first(), cleaned.columns.count("n_lines")) == ((2, 0), 1)
+    placed = sharding.assign_shards(docs, 2)
+    assert placed.select("size", "slot").first() == (24, 0) and "n_lines" in placed.columns
+
+
+def test_sentences_of_other_scripts_pass(spark):
+    # Made-up lines of ten words that end as Hindi, Urdu and Arabic sentences do.
+    words = "क ख ग घ च छ ज झ ट ठ", "ا ب پ ت ٹ ث ج چ ح خ", "ا ب ت ث ج ح خ د ذ ر"
+    rows = [(i, text + end) for i, (text, end) in enumerate(zip(words, "।۔؟", strict=True))]
+    assert all(r.kept for r in quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect())
