@@ -29,8 +29,10 @@ WINDOW = 5
 #: Smallest share of characters that must be left after cleaning.
 LEAST_KEPT = 0.5
 
-#: Full stops and question marks of Latin, Chinese, Indic, Urdu, Arabic and Ethiopic script.
-SENTENCE_END = r"""[.!?…。！？।॥۔؟።]["'”’»)\]]*(\s|$)"""
+_CLOSED = r"""["'”’»)\]]*(\s|$)"""
+SENTENCE_END = f"[.!?]{_CLOSED}"
+#: Full stops and question marks of Chinese, Indic, Urdu, Arabic and Ethiopic script; only lines without a plain one are searched for them.
+OTHER_SENTENCE_END = f"[…。！？।॥۔؟።]{_CLOSED}"
 NOISE_MARK = r"([!?#*$%&|<>~=_^])\1"
 SEPARATOR = r"(^|\s)[|»›•·>/]+(\s|$)"
 FURNITURE = (
@@ -44,7 +46,7 @@ FURNITURE_WORDS = 12
 def failing_line(line: Column) -> Column:
     """Whether a line fails a rule; blank lines pass."""
     words = F.regexp_count(line, F.lit(WORD))
-    punctuation = ~line.rlike(SENTENCE_END) | (10 * F.regexp_count(line, F.lit(NOISE_MARK)) > words)
+    punctuation = ~(line.rlike(SENTENCE_END) | line.rlike(OTHER_SENTENCE_END)) | (10 * F.regexp_count(line, F.lit(NOISE_MARK)) > words)
     navigation = (F.regexp_count(line, F.lit(SEPARATOR)) >= 3) & (4 * F.regexp_count(line, F.lit(SEPARATOR)) > words)
     furniture = (words <= FURNITURE_WORDS) & line.rlike(FURNITURE)
     return (words > 0) & (punctuation | navigation | furniture)
