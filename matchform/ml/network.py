@@ -1,32 +1,14 @@
-"""Small feed-forward networks trained over Spark partitions.
+"""Small feed-forward networks: their mathematics, storage and optimisers.
 
-Rows are packed once into NumPy blocks, one per partition, and cached.  Two
-training modes exist:
-
-* ``full_batch``: every step sums the loss gradient over all blocks (one
-  Spark job per step) and applies plain gradient descent, which is exactly
-  full-batch descent whatever the partitioning.
-* ``local``: every round each block runs shuffled mini-batch updates from the
-  current weights, and the new weights are the row-weighted mean of the
-  blocks' weights (local SGD with model averaging, one job per round).
-
-The number of blocks follows the data size (``rows_per_block``).  When all
-rows fit one block, the whole loop runs inside that one task, which gives the
-same result as one job per step without the per-job scheduling cost.
+Training over Spark tables is in :mod:`matchform.ml.training`.
 """
 
 from __future__ import annotations
 
 import json
-import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
-
-from matchform.session import ship_package
-
-HIDDEN = "relu"
 
 
 @dataclass
@@ -191,10 +173,8 @@ def _mean_grad(net, X, y, l2):
     return g
 
 
-def local_epoch(net, X, y, batch, optimizer, seed, l2=0.0):
-    """One pass of shuffled mini-batch updates over the rows of one block."""
-    if len(y) == 0:
-        return net
+def descend(net, X, y, batch, optimizer, seed, l2=0.0):
+    """One pass of shuffled mini-batch updates over the given rows."""
     order = np.random.default_rng(seed).permutation(len(y))
     vec = net.flat()
     for start in range(0, len(order), batch):
@@ -203,208 +183,16 @@ def local_epoch(net, X, y, batch, optimizer, seed, l2=0.0):
     return net.with_flat(vec)
 
 
-# ---------------------------------------------------------------- blocks
-
-
-@dataclass
-class Blocks:
-    """Training rows cached as one (X, y, role) NumPy block per partition.
-
-    ``role`` is 0 for training rows, 1 for test rows and 2 for validation
-    rows (used only to decide when to stop).
-    """
-
-    rdd: object
-    rows: int
-    partitions: int
-    extras: dict = field(default_factory=dict)
-
+def descend_whole(net, X, y, rate):
+    """One step down the gradient of the mean loss over all given rows."""
+    return net.with_flat(net.flat() - rate * _mean_grad(net, X, y, 0.0))
 
-ROWS_PER_BLOCK_CONF = "matchform.train.rowsPerBlock"
 
-
-def to_blocks(df: DataFrame, features, label, test_flag=None, rows_per_block=None) -> Blocks:
-    """Pack ``df`` into cached NumPy blocks, as many as ``rows_per_block`` asks for.
-
-    Without an explicit size, the session setting ``matchform.train.rowsPerBlock``
-    decides (500,000 rows when unset).
-    """
-    ship_package(df.sparkSession)
-    if rows_per_block is None:
-        rows_per_block = int(df.sparkSession.conf.get(ROWS_PER_BLOCK_CONF, "500000"))
-    rows = df.count()
-    parts = max(1, math.ceil(rows / rows_per_block))
-    cols = list(features) + [label] + ([test_flag] if test_flag else [])
-    nf = len(features)
-    has_flag = test_flag is not None
-
-    def pack(it):
-        data = np.array([list(r) for r in it], dtype=float).reshape(-1, len(cols))
-        X = data[:, :nf]
-        y = data[:, nf]
-        role = data[:, nf + 1].astype(int) if has_flag else np.zeros(len(y), dtype=int)
-        yield X, y, role
-
-    rdd = df.select(*cols).repartition(parts).rdd.mapPartitions(pack).persist()
-    return Blocks(rdd, rows, parts)
-
-
-def standardiser(df: DataFrame, features):
-    """Mean and standard deviation of each feature (std 1 where it is 0)."""
-    from pyspark.sql import functions as F
-
-    row = df.agg(*[F.avg(c) for c in features], *[F.stddev_pop(c) for c in features]).first()
-    k = len(features)
-    shift = np.array([row[i] or 0.0 for i in range(k)], dtype=float)
-    scale = np.array([row[k + i] or 0.0 for i in range(k)], dtype=float)
-    scale[scale == 0] = 1.0
-    return shift, scale
-
-
-# ---------------------------------------------------------------- training
-
-
-def _metrics(net, X, y, role):
-    """Sums per block: train loss, rows, hits; test hits, rows, loss; validation loss, rows."""
-    tr, te, va = role == 0, role == 1, role == 2
-    out = np.zeros(8)
-    if tr.any():
-        loss, _ = net.loss_and_grad(X[tr], y[tr], with_grad=False)
-        out[0] = loss
-        out[1] = tr.sum()
-        out[2] = _hits(net, X[tr], y[tr])
-    if te.any():
-        out[3] = _hits(net, X[te], y[te])
-        out[4] = te.sum()
-        loss, _ = net.loss_and_grad(X[te], y[te], with_grad=False)
-        out[5] = loss
-    if va.any():
-        loss, _ = net.loss_and_grad(X[va], y[va], with_grad=False)
-        out[6] = loss
-        out[7] = va.sum()
-    return out
-
-
-def _hits(net, X, y):
+def hits(net, X, y):
+    """How many rows get their own class; none for a network that gives values."""
     out = net.predict(X)
     if net.output == "softmax":
         return float((out.argmax(axis=1) == y).sum())
     if net.output == "sigmoid":
-        return float(((out >= 0.5).astype(float) == y).sum())
+        return float(((out >= 0.5) == y).sum())
     return 0.0
-
-
-def _history_row(epoch, m):
-    return {
-        "epoch": int(epoch),
-        "train_loss": float(m[0] / max(m[1], 1)),
-        "train_acc": float(m[2] / max(m[1], 1)),
-        "test_acc": float(m[3] / max(m[4], 1)) if m[4] else float("nan"),
-        "test_loss": float(m[5] / max(m[4], 1)) if m[4] else float("nan"),
-        "stop_loss": float(m[6] / m[7]) if m[7] else float(m[0] / max(m[1], 1)),
-    }
-
-
-def fit_local(blocks: Blocks, net: Network, epochs, batch, make_optimizer, seed=0, l2=0.0, tol=None, patience=10):
-    """Mini-batch training with per-round model averaging; returns (net, history).
-
-    With ``tol``, training stops once the stopping loss (validation rows'
-    loss when there are any, else the training loss) has not improved by
-    ``tol`` for ``patience`` rounds, and the best weights seen are returned.
-    History holds the metrics after every round.
-    """
-    if blocks.partitions == 1:
-        def run(it):
-            for X, y, role in it:
-                yield _fit_local_in_task(X, y, role, net, epochs, batch, make_optimizer, seed, l2, tol, patience)
-        result = blocks.rdd.mapPartitions(run).collect()[0]
-        return Network.from_json(result[0]), result[1]
-    history = []
-    stopper = _Stopper(tol, patience)
-    for epoch in range(1, epochs + 1):
-        current = net
-
-        def round_(index, it, current=current, epoch=epoch):
-            for X, y, role in it:
-                tr = role == 0
-                opt = make_optimizer()
-                fitted = local_epoch(current, X[tr], y[tr], batch, opt, seed * 100003 + epoch * 1009 + index, l2)
-                yield int(tr.sum()), fitted.flat() * tr.sum()
-        parts = blocks.rdd.mapPartitionsWithIndex(round_).collect()
-        total = sum(n for n, _ in parts)
-        net = net.with_flat(sum(v for _, v in parts) / max(total, 1))
-        m = blocks.rdd.map(lambda b, net=net: _metrics(net, *b)).reduce(lambda a, b: a + b)
-        history.append(_history_row(epoch, m))
-        if stopper.done(history[-1]["stop_loss"], net):
-            break
-    return (stopper.best if stopper.best is not None else net), history
-
-
-class _Stopper:
-    """Early stopping on a loss, remembering the best weights."""
-
-    def __init__(self, tol, patience):
-        self.tol, self.patience = tol, patience
-        self.best_loss, self.best, self.stale = math.inf, None, 0
-
-    def done(self, loss, net):
-        if self.tol is None:
-            return False
-        if loss < self.best_loss - self.tol:
-            self.best_loss, self.best, self.stale = loss, net, 0
-            return False
-        self.stale += 1
-        return self.stale >= self.patience
-
-
-def _fit_local_in_task(X, y, role, net, epochs, batch, make_optimizer, seed, l2, tol, patience):
-    history = []
-    stopper = _Stopper(tol, patience)
-    tr = role == 0
-    opt = make_optimizer()
-    for epoch in range(1, epochs + 1):
-        net = local_epoch(net, X[tr], y[tr], batch, opt, seed * 100003 + epoch * 1009, l2)
-        history.append(_history_row(epoch, _metrics(net, X, y, role)))
-        if stopper.done(history[-1]["stop_loss"], net):
-            break
-    final = stopper.best if stopper.best is not None else net
-    return final.to_json(), history
-
-
-def fit_full_batch(blocks: Blocks, net: Network, steps, rate, record_every=100):
-    """Plain gradient descent on the mean loss over all rows; returns (net, costs).
-
-    ``costs`` holds (step, mean loss before that step) for every
-    ``record_every`` steps, and the final cost at ``steps``.
-    """
-    if blocks.partitions == 1:
-        def run(it):
-            for X, y, _ in it:
-                yield _full_batch_in_task(X, y, net, steps, rate, record_every)
-        result = blocks.rdd.mapPartitions(run).collect()[0]
-        return Network.from_json(result[0]), result[1]
-    costs = []
-    for step in range(steps + 1):
-        def part(b, net=net):
-            X, y, _ = b
-            loss, grads = net.loss_and_grad(X, y)
-            return np.concatenate([[loss, len(y)], _flat_grad(grads)])
-        tot = blocks.rdd.map(part).reduce(lambda a, b: a + b)
-        n = max(tot[1], 1)
-        if step % record_every == 0 or step == steps:
-            costs.append((step, tot[0] / n))
-        if step < steps:
-            net = net.with_flat(net.flat() - rate * tot[2:] / n)
-    return net, costs
-
-
-def _full_batch_in_task(X, y, net, steps, rate, record_every):
-    costs = []
-    n = max(len(y), 1)
-    for step in range(steps + 1):
-        loss, grads = net.loss_and_grad(X, y)
-        if step % record_every == 0 or step == steps:
-            costs.append((step, float(loss / n)))
-        if step < steps:
-            net = net.with_flat(net.flat() - rate * _flat_grad(grads) / n)
-    return net.to_json(), costs

@@ -6,6 +6,8 @@ pre-match features; goal models explain goals scored from in-match figures.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from matchform.functions.columns import flip_side, result_from_margin
 from matchform.ml import linear as LIN
 from matchform.ml import network as NN
 from matchform.ml import scoring as SC
+from matchform.ml import training as TR
 from matchform.operators import prep as PR
 from matchform.plans.features import feature_table
 from matchform.session import new_work_dir
@@ -22,6 +25,7 @@ from matchform.sources.tables import read_table
 
 OUTCOME_INPUTS = PR.FORM_FEATURES + PR.SIDE_SLOTS
 FIT_SEASON_LAST = 2019
+EPOCHS_A_ROUND = 5  # of the goal network, between two means of its weights
 
 # Example outcome-network weights for fixed-weight scoring: W1 (3 x 8), b1 (3),
 # W2 (3 x 3), b2 (3).  Values are exact in binary so engines agree closely.
@@ -322,7 +326,7 @@ def _majority_floor(data: DataFrame) -> float:
 
 
 def train_outcome_network(
-    data: DataFrame,
+    rows: DataFrame,
     inputs,
     hidden=(3,),
     batch=200,
@@ -330,14 +334,37 @@ def train_outcome_network(
     epochs=30,
     seed=7,
     init_std=0.01,
-):
-    """Train a softmax network on rows with ``_test`` flags; returns (net, history, rows)."""
-    shift, scale = NN.standardiser(data.filter(F.col("_test") == 0), inputs)
-    blocks = NN.to_blocks(data, inputs, "label", "_test")
+) -> dict[int, NN.Network]:
+    """The softmax network after every epoch on ``rows`` (a sample of them, where they are many)."""
+    shift, scale = TR.standardiser(rows, inputs)
     net = NN.Network.init([len(inputs), *hidden, 3], "softmax", std=init_std, seed=seed, shift=shift, scale=scale)
-    net, history = NN.fit_local(blocks, net, epochs, batch, lambda: NN.Sgd(rate), seed=seed)
-    blocks.rdd.unpersist()
-    return net, history, blocks.rows
+    X, y = TR.sample(rows, inputs, "label", seed)
+    return TR.epochs_of_batches(net, X, y, epochs, batch, rate, seed)
+
+
+def training_history(data: DataFrame, inputs, states: dict[int, NN.Network]) -> list[dict]:
+    """Loss and accuracy after every epoch, over all training and all test rows of ``data``."""
+    found = {(r["state"], r["role"]): r for r in TR.figures(data, inputs, "label", states, "_test").collect()}
+    history = []
+    for epoch in sorted(states):
+        train, test = found.get((epoch, TR.TRAIN)), found.get((epoch, TR.TEST))
+        history.append(
+            {
+                "epoch": epoch,
+                "train_rows": train["rows"] if train else 0,
+                "test_rows": test["rows"] if test else 0,
+                "train_loss": train["loss"] / train["rows"] if train else math.nan,
+                "train_acc": train["hits"] / train["rows"] if train else math.nan,
+                "test_acc": test["hits"] / test["rows"] if test else math.nan,
+            }
+        )
+    return history
+
+
+def _fit_split(data: DataFrame, inputs, **settings) -> tuple[NN.Network, list[dict]]:
+    """Train on the training part of split rows; returns the last network and its history."""
+    states = train_outcome_network(data.filter(F.col("_test") == TR.TRAIN), inputs, **settings)
+    return states[max(states)], training_history(data, inputs, states)
 
 
 def check_quality(history, floor: float, minimum: float = 0.3, slack: float = 0.02) -> None:
@@ -358,7 +385,7 @@ def outcome_model_training(spark: SparkSession, root: str, seed: int = 7, out: s
     """
     out = out or new_work_dir(spark, "outcome-model")
     data = _split_rows(spark, root, PR.FORM_FEATURES, seed).persist()
-    net, history, _ = train_outcome_network(data, OUTCOME_INPUTS, seed=seed)
+    net, history = _fit_split(data, OUTCOME_INPUTS, seed=seed)
     check_quality(history, _majority_floor(data))
     data.unpersist()
     save_network(spark, net, f"{out}/model")
@@ -371,13 +398,12 @@ def outcome_model_training(spark: SparkSession, root: str, seed: int = 7, out: s
 def softmax_outcome_fit(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     """Linear softmax classifier on the form features (rate 0.2, batches of 100, 30 epochs)."""
     data = _split_rows(spark, root, PR.FORM_FEATURES, seed).persist()
-    net, history, _ = train_outcome_network(data, OUTCOME_INPUTS, hidden=(), batch=100, rate=0.2, seed=seed)
+    net, history = _fit_split(data, OUTCOME_INPUTS, hidden=(), batch=100, rate=0.2, seed=seed)
     save_network(spark, net, new_work_dir(spark, "softmax-model"))
-    counts = data.agg(F.count_if(F.col("_test") == 0).alias("tr"), F.count_if(F.col("_test") == 1).alias("te")).first()
     data.unpersist()
     last = history[-1]
     return spark.createDataFrame(
-        [(int(counts["tr"]), int(counts["te"]), float(last["train_acc"]), float(last["test_acc"]))],
+        [(last["train_rows"], last["test_rows"], last["train_acc"], last["test_acc"])],
         "train_rows bigint, test_rows bigint, train_acc double, test_acc double",
     )
 
@@ -394,7 +420,8 @@ def season_forward_evaluation(spark: SparkSession, root: str, table: str | None
     results = []
     for season in seasons[1:]:
         data = rows.filter(F.col("season") <= season).withColumn("_test", (F.col("season") == season).cast("int"))
-        net, _, _ = train_outcome_network(data, OUTCOME_INPUTS, seed=seed)
+        states = train_outcome_network(rows.filter(F.col("season") < season), OUTCOME_INPUTS, seed=seed)
+        net = states[max(states)]
         tested = data.filter(F.col("_test") == 1).withColumn("scores", network_score_column(net, OUTCOME_INPUTS))
         figures = tested.agg(
             F.count(F.lit(1)).alias("rows"),
@@ -423,10 +450,11 @@ def outcome_preset_comparison(spark: SparkSession, root: str, seed: int = 7) ->
     results = []
     for name, p in PRESETS.items():
         data = split.na.drop(subset=p["numeric"])
-        _, history, n = train_outcome_network(
+        _, history = _fit_split(
             data, p["numeric"] + PR.SIDE_SLOTS, batch=p["batch"], rate=p["rate"], epochs=p["epochs"], seed=seed
         )
-        results.append((name, int(n), float(history[-1]["train_acc"]), float(history[-1]["test_acc"])))
+        last = history[-1]
+        results.append((name, last["train_rows"] + last["test_rows"], last["train_acc"], last["test_acc"]))
     split.unpersist()
     return spark.createDataFrame(results, "preset string, rows bigint, train_acc double, test_acc double")
 
@@ -442,23 +470,12 @@ def _goal_split(spark: SparkSession, root: str, seed: int) -> DataFrame:
     return split.withColumn("_test", role)
 
 
-def _r2_by_split(blocks: NN.Blocks, net: NN.Network):
-    def sums(b):
-        X, y, role = b
-        out = []
-        for mask in (role != 1, role == 1):
-            yy = y[mask]
-            p = net.predict(X[mask]) if mask.any() else yy
-            out += [float(mask.sum()), float(yy.sum()), float((yy * yy).sum()), float(((yy - p) ** 2).sum())]
-        return NN.np.array(out)
-
-    s = blocks.rdd.map(sums).reduce(lambda a, b: a + b)
-    res = []
-    for k in (0, 4):
-        n, sy, syy, sse = s[k : k + 4]
-        sst = syy - sy * sy / n if n else 0.0
-        res.append((int(n), float(1.0 - sse / sst) if sst > 0 else None))
-    return res
+def _r2(rows: DataFrame, net: NN.Network) -> tuple[int, float | None]:
+    """Row count, and share of the spread of goals that the network explains."""
+    found = TR.figures(rows, PR.GOAL_FEATURES, "scored", {0: net}).first()
+    spread = rows.agg((F.var_pop("scored") * F.count("scored")).alias("v")).first()["v"]
+    # The network's loss is half the squared error.
+    return (found["rows"] if found else 0), (1.0 - 2.0 * found["loss"] / spread if spread else None)
 
 
 def goal_network_fit(
@@ -466,18 +483,23 @@ def goal_network_fit(
 ) -> DataFrame:
     """Two-layer (100, 50) ReLU regression network for goals; r2 on training and held-out rows.
 
-    Adam updates on batches of up to 200 rows with an L2 penalty of 0.01;
-    training stops when the training loss has not improved by ``tol`` for
-    ``patience`` epochs, or after ``max_epochs``.
+    Adam updates on batches of up to 200 rows with an L2 penalty of 0.01.  A first
+    training leaves out a tenth of the training rows and finds how many epochs
+    (at most ``max_epochs``) pass before their loss stops falling by ``tol`` for
+    ``patience`` epochs; a second one runs that long on all training rows.
     """
     data = _goal_split(spark, root, seed).persist()
-    shift, scale = NN.standardiser(data.filter(F.col("_test") == 0), PR.GOAL_FEATURES)
-    blocks = NN.to_blocks(data, PR.GOAL_FEATURES, "scored", "_test")
-    net = NN.Network.init([len(PR.GOAL_FEATURES), 100, 50, 1], "linear", std=0.1, seed=seed, shift=shift, scale=scale)
-    batch = int(min(200, max(blocks.rows, 1)))
-    net, _ = NN.fit_local(blocks, net, max_epochs, batch, lambda: NN.Adam(0.001), seed=seed, l2=0.01, tol=tol, patience=patience)
-    (n_tr, r2_tr), (n_te, r2_te) = _r2_by_split(blocks, net)
-    blocks.rdd.unpersist()
+    train, test = data.filter(F.col("_test") != TR.TEST), data.filter(F.col("_test") == TR.TEST)
+    shift, scale = TR.standardiser(train, PR.GOAL_FEATURES)
+    start = NN.Network.init([len(PR.GOAL_FEATURES), 100, 50, 1], "linear", std=0.1, seed=seed, shift=shift, scale=scale)
+    settings = {"passes": EPOCHS_A_ROUND, "batch": 200, "rate": 0.001, "l2": 0.01, "seed": seed}
+    _, rounds = TR.fit_values(
+        train, PR.GOAL_FEATURES, "scored", "_test", start,
+        rounds=max_epochs // EPOCHS_A_ROUND, tol=tol, patience=max(patience // EPOCHS_A_ROUND, 1), **settings,
+    )
+    whole = train.withColumn("_test", F.lit(TR.TRAIN))
+    net, _ = TR.fit_values(whole, PR.GOAL_FEATURES, "scored", "_test", start, rounds=rounds, **settings)
+    (n_tr, r2_tr), (n_te, r2_te) = _r2(train, net), _r2(test, net)
     data.unpersist()
     return spark.createDataFrame(
         [(n_tr, n_te, r2_tr, r2_te)], "train_rows bigint, test_rows bigint, train_r2 double, test_r2 double"
@@ -489,15 +511,13 @@ def binary_network_fit(
 ) -> DataFrame:
     """Win/no-win network (7 ReLU units, sigmoid output) by full-batch gradient descent.
 
-    Records the mean cross-entropy before every hundredth step and after the
-    last one.
+    Records the mean cross-entropy over all rows before every hundredth step and
+    after the last one.  The steps use a sample of the rows, where they are many.
     """
-    rows = goal_rows(spark, root).withColumn("_test", F.lit(0))
-    rows = rows.filter(F.col("wins").isNotNull()).persist()
-    shift, scale = NN.standardiser(rows, PR.GOAL_FEATURES)
-    blocks = NN.to_blocks(rows, PR.GOAL_FEATURES, "wins", "_test")
+    rows = goal_rows(spark, root).filter(F.col("wins").isNotNull()).persist()
+    shift, scale = TR.standardiser(rows, PR.GOAL_FEATURES)
     net = NN.Network.init([len(PR.GOAL_FEATURES), 7, 1], "sigmoid", std=0.01, seed=seed, shift=shift, scale=scale)
-    net, costs = NN.fit_full_batch(blocks, net, steps, rate)
-    blocks.rdd.unpersist()
-    rows.unpersist()
-    return spark.createDataFrame([(int(s), float(c)) for s, c in costs], "step int, cost double")
+    X, y = TR.sample(rows, PR.GOAL_FEATURES, "wins", seed)
+    states = TR.steps_of_descent(net, X, y, steps, rate, every=100)
+    costs = TR.figures(rows, PR.GOAL_FEATURES, "wins", states)
+    return costs.select(F.col("state").alias("step"), (F.col("loss") / F.col("rows")).alias("cost"))

@@ -144,24 +144,3 @@ def test_network_gradient_matches_finite_differences():
             lo, _ = net.with_flat(vec - e).loss_and_grad(X, target, with_grad=False)
             assert abs((hi - lo) / 2e-6 - g[i]) < 1e-4 * max(1.0, abs(g[i]))
 
-
-def test_full_batch_same_on_one_or_many_blocks(spark):
-    rng = np.random.default_rng(2)
-    rows = [(float(a), float(b), float(a + b > 0)) for a, b in rng.normal(size=(200, 2))]
-    df = spark.createDataFrame(rows, "a double, b double, y double")
-    net = NN.Network.init([2, 3, 1], "sigmoid", std=0.1, seed=4)
-    one = NN.fit_full_batch(NN.to_blocks(df, ["a", "b"], "y"), net, 25, 0.1, record_every=5)
-    many = NN.fit_full_batch(NN.to_blocks(df, ["a", "b"], "y", rows_per_block=60), net, 25, 0.1, record_every=5)
-    assert np.allclose([c for _, c in one[1]], [c for _, c in many[1]])
-    assert np.allclose(one[0].flat(), many[0].flat())
-
-
-def test_block_size_follows_session_setting(spark):
-    df = spark.range(100).selectExpr("cast(id as double) a", "cast(id % 2 as double) y")
-    spark.conf.set(NN.ROWS_PER_BLOCK_CONF, "30")
-    try:
-        blocks = NN.to_blocks(df, ["a"], "y")
-    finally:
-        spark.conf.unset(NN.ROWS_PER_BLOCK_CONF)
-    assert blocks.partitions == 4
-    assert sum(len(b[1]) for b in blocks.rdd.collect()) == 100
