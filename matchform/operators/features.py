@@ -177,7 +177,8 @@ def as_written_feature_table(rows_with_ids: DataFrame, first_season: int = 2014,
     NULL.  Its opponent columns copy the row's own value, NULL when the row
     has no match id.  Only seasons ``first_season``..``last_season`` get
     features; running sums carry a missing input as NULL on that row.
-    Stored copies are kept, as that implementation never removed them.
+    Stored copies are kept, as that implementation never removed them, and
+    team names end at their first hyphen or dot.
 
     Post-match values are the month-blocked earlier-row sums plus the row's
     own value; k comes from a partially aggregated count per team season.
@@ -216,4 +217,5 @@ def as_written_feature_table(rows_with_ids: DataFrame, first_season: int = 2014,
         shifted[name] = F.when(in_range, value).cast(kind)
     df = df.withColumns(shifted)
     adv = {f"{c}_adv": F.when(F.col("matchId").isNotNull(), F.col(c)) for c in OPPONENT_FEATURES}
+    adv["team"] = F.regexp_extract("team", "^[^-.]*", 0)
     return df.withColumns(adv).select(*FEATURE_COLUMNS)

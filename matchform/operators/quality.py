@@ -103,3 +103,49 @@ def score_checks(rosters: DataFrame, team_rows: DataFrame) -> DataFrame:
     reasons = _reasons(("score_mismatch", mismatch), ("no_history", F.col("_has").isNull()))
     out = joined.withColumn("reasons", reasons).filter(F.size("reasons") > 0)
     return out.select("matchId", "homeScore", "awayScore", "roster_home_goals", "roster_away_goals", "reasons")
+
+
+# Summed fields of a stored player season, and the match row's column of each.
+SUMMED = {c: c for c in ("time", "goals", "assists", "shots", "key_passes", "xG", "xA", "xGChain", "xGBuildup")}
+SUMMED |= {"yellow_cards": "yellow_card", "red_cards": "red_card"}
+
+
+def league_matches(rosters: DataFrame, teams: DataFrame) -> DataFrame:
+    """Leagues and season of each match: those where all of its teams have a history row that day.
+
+    A cup match between two leagues belongs to none of them, and a day on which a
+    team plays in two leagues doesn't count its matches twice.
+    """
+    sides = rosters.groupBy("matchId", "team_id").agg(F.min("match_date").alias("day"))
+    sides = sides.groupBy("matchId").agg(F.min("day").alias("match_date"), F.collect_set("team_id").alias("sides"))
+    played = teams.select("team_id", "match_date", "league").distinct()
+    found = sides.withColumn("team_id", F.explode("sides")).join(played, ["team_id", "match_date"])
+    found = found.groupBy("matchId", "league", "match_date").agg(
+        F.count(F.lit(1)).alias("found"), F.first(F.size("sides")).alias("needed")
+    )
+    return found.filter("found = needed").select("matchId", "league", C.season_of(F.col("match_date")).alias("season"))
+
+
+def compare_player_seasons(stored: DataFrame, rosters: DataFrame, teams: DataFrame, tolerance: float = 5e-7) -> DataFrame:
+    """Every field of a player's league season that differs between its stored row and its match rows.
+
+    Only stored league seasons are compared.  A player found on one side alone
+    gets a row for every field, with status ``not_stored`` or ``not_rebuilt``.
+    """
+    keys, fields = ["league", "season", "id"], ["games", *SUMMED]
+    seasons = stored.select("league", "season").distinct()
+    counted = league_matches(rosters, teams).join(seasons, ["league", "season"], "left_semi")
+    totals = [F.count(F.lit(1)).cast("double").alias("_games")]
+    totals += [F.coalesce(F.sum(own), F.lit(0)).cast("double").alias(f"_{c}") for c, own in SUMMED.items()]
+    rebuilt = rosters.join(counted, "matchId").groupBy("league", "season", F.col("player_id").alias("id")).agg(*totals)
+    rebuilt = rebuilt.withColumn("_rebuilt", F.lit(True))
+    kept = stored.dropDuplicates(keys).select(*keys, "player_name", *fields, F.lit(True).alias("_stored"))
+    pairs = [
+        F.struct(F.lit(c).alias("field"), F.col(c).cast("double").alias("stored"), F.col(f"_{c}").alias("rebuilt"))
+        for c in fields
+    ]
+    status = F.when(F.col("_stored").isNull(), "not_stored").when(F.col("_rebuilt").isNull(), "not_rebuilt")
+    both = kept.join(rebuilt, keys, "full").withColumn("status", status.otherwise("differs"))
+    rows = both.select(*keys, "player_name", F.inline(F.array(*pairs)), "status")
+    same = F.coalesce(F.abs(F.col("stored") - F.col("rebuilt")) <= tolerance, F.lit(False))
+    return rows.select(*keys, "player_name", "field", "stored", "rebuilt", "status").filter(~same)

@@ -148,3 +148,12 @@ def player_snapshot_reconciliation(spark: SparkSession, root: str, tolerance: fl
         .otherwise("differs")
     )
     return long.filter(differs).select("league", "season", "id", "player_name", "field", "stored", "rebuilt", status.alias("status"))
+
+
+def player_snapshot_reconciliation_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every field in which a stored player season differs from its league's match rosters."""
+    return Q.compare_player_seasons(
+        read_table(spark, root, "player_seasons"),
+        loads.load_rosters(read_table(spark, root, "rosters")).rows,
+        loads.team_rows(read_table(spark, root, "team_matches")),
+    )

@@ -30,6 +30,6 @@ s AS (
         CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_season_points END) END AS BIGINT) AS season_points, CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_avg_season_points END) END AS DOUBLE) AS avg_season_points, CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_scored_goals_season END) END AS BIGINT) AS scored_goals_season, CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_avg_scored_goals_season END) END AS DOUBLE) AS avg_scored_goals_season, CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_missed_goals_season END) END AS BIGINT) AS missed_goals_season, CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_avg_missed_goals_season END) END AS DOUBLE) AS avg_missed_goals_season, CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_avg_xG_season END) END AS DOUBLE) AS avg_xG_season, CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_avg_xGA_season END) END AS DOUBLE) AS avg_xGA_season, CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_avgn_points END) END AS DOUBLE) AS avgn_points, CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_avgn_scored_goals END) END AS DOUBLE) AS avgn_scored_goals, CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_avgn_missed_goals END) END AS DOUBLE) AS avgn_missed_goals, CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_avg_ppda_att END) END AS DOUBLE) AS avg_ppda_att, CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_avg_ppda_def END) END AS DOUBLE) AS avg_ppda_def, CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_avg_ppda_allowed_att END) END AS DOUBLE) AS avg_ppda_allowed_att, CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_avg_ppda_allowed_def END) END AS DOUBLE) AS avg_ppda_allowed_def, CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_avg_deep END) END AS DOUBLE) AS avg_deep, CAST(CASE WHEN season BETWEEN 2014 AND 2021 THEN (CASE WHEN pos = 1 THEN 0 WHEN pos >= k - 1 THEN NULL ELSE p_avg_deep_allowed END) END AS DOUBLE) AS avg_deep_allowed
     FROM w
 )
-SELECT team_id, team, league, season, datetime, match_date, h_a_boolean, matchId, h_a, xG, xGA, npxG, npxGA, deep, deep_allowed, scored, missed, xpts, result, wins, draws, loses, pts, npxGD, ppda_att, ppda_def, ppda_allowed_att, ppda_allowed_def, season_points, avg_season_points, scored_goals_season, avg_scored_goals_season, missed_goals_season, avg_missed_goals_season, avg_xG_season, avg_xGA_season, avgn_points, avgn_scored_goals, avgn_missed_goals, avg_ppda_att, avg_ppda_def, avg_ppda_allowed_att, avg_ppda_allowed_def, avg_deep, avg_deep_allowed,
+SELECT team_id, regexp_extract(team, '^[^-.]*') AS team, league, season, datetime, match_date, h_a_boolean, matchId, h_a, xG, xGA, npxG, npxGA, deep, deep_allowed, scored, missed, xpts, result, wins, draws, loses, pts, npxGD, ppda_att, ppda_def, ppda_allowed_att, ppda_allowed_def, season_points, avg_season_points, scored_goals_season, avg_scored_goals_season, missed_goals_season, avg_missed_goals_season, avg_xG_season, avg_xGA_season, avgn_points, avgn_scored_goals, avgn_missed_goals, avg_ppda_att, avg_ppda_def, avg_ppda_allowed_att, avg_ppda_allowed_def, avg_deep, avg_deep_allowed,
     CASE WHEN matchId IS NOT NULL THEN season_points END AS season_points_adv, CASE WHEN matchId IS NOT NULL THEN scored_goals_season END AS scored_goals_season_adv, CASE WHEN matchId IS NOT NULL THEN missed_goals_season END AS missed_goals_season_adv, CASE WHEN matchId IS NOT NULL THEN avg_ppda_att END AS avg_ppda_att_adv, CASE WHEN matchId IS NOT NULL THEN avg_ppda_def END AS avg_ppda_def_adv, CASE WHEN matchId IS NOT NULL THEN avg_ppda_allowed_att END AS avg_ppda_allowed_att_adv, CASE WHEN matchId IS NOT NULL THEN avg_ppda_allowed_def END AS avg_ppda_allowed_def_adv, CASE WHEN matchId IS NOT NULL THEN avg_deep END AS avg_deep_adv, CASE WHEN matchId IS NOT NULL THEN avg_deep_allowed END AS avg_deep_allowed_adv, CASE WHEN matchId IS NOT NULL THEN avgn_scored_goals END AS avgn_scored_goals_adv, CASE WHEN matchId IS NOT NULL THEN avgn_points END AS avgn_points_adv, CASE WHEN matchId IS NOT NULL THEN avgn_missed_goals END AS avgn_missed_goals_adv
 FROM s
