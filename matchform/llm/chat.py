@@ -11,8 +11,9 @@ a text.  Every turn is rendered as it is, parsed again and compared with its
 source; where they differ, the text is escaped by one more backslash inside each
 control string (``[INST]`` becomes ``[\INST]``, ``[\INST]`` becomes
 ``[\\INST]``), which the parser takes away again.  Texts that hold nothing of the
-kind stay as they are.  Whole conversations are parsed again at the end, and one
-that still differed would stop the job.
+kind stay as they are.  In roles, line breaks and the marks ``<`` and ``[`` are
+written as ``%0A``, ``%3C`` and ``%5B``, and ``%`` as ``%25``.  Whole conversations
+are parsed again at the end, and one that still differed would stop the job.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 CONTROL = r"(<|\[)(/?s>|/?INST\])"
 ESCAPABLE = r"(<|\[)(\\*)(/?s>|/?INST\])"
 ESCAPED = r"(<|\[)(\\*)\\(/?s>|/?INST\])"
+ROLE_CODES = {"%": "%25", "\n": "%0A", "<": "%3C", "[": "%5B"}  # the escaping mark comes first
 TURN = r"(?s)\[INST\] .*? \[/INST\]|<s>[^\n]*\n.*?</s>"
 
 
@@ -34,9 +36,21 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, ESCAPED, "$1$2$3")
 
 
+def encode_role(role: Column) -> Column:
+    for mark, code in ROLE_CODES.items():
+        role = F.replace(role, F.lit(mark), F.lit(code))
+    return role
+
+
+def decode_role(written: Column) -> Column:
+    for mark, code in reversed(ROLE_CODES.items()):
+        written = F.replace(written, F.lit(code), F.lit(mark))
+    return written
+
+
 def render(role: Column, text: Column) -> Column:
     user = F.concat(F.lit("[INST] "), text, F.lit(" [/INST]"))
-    return F.when(role == "user", user).otherwise(F.concat(F.lit("<s>"), role, F.lit("\n"), text, F.lit("</s>")))
+    return F.when(role == "user", user).otherwise(F.concat(F.lit("<s>"), encode_role(role), F.lit("\n"), text, F.lit("</s>")))
 
 
 def inner(turn: Column) -> Column:
@@ -49,7 +63,8 @@ def inner(turn: Column) -> Column:
 
 
 def role_of(turn: Column) -> Column:
-    return F.when(turn.startswith("[INST]"), F.lit("user")).otherwise(F.substring_index(F.substring(turn, 4, 2**31 - 1), "\n", 1))
+    written = F.substring_index(F.substring(turn, 4, 2**31 - 1), "\n", 1)
+    return F.when(turn.startswith("[INST]"), F.lit("user")).otherwise(decode_role(written))
 
 
 def parse(formatted: Column) -> Column:
@@ -90,11 +105,11 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns
     are ignored.  Rows lie in the order of ``turn``, then role and text;
     repeated rows are turns of their own.  Null roles and texts count as empty,
-    line breaks in a role as spaces, and all rows without ``conv_id`` form one
-    conversation.  An empty table gives no conversations.
+    and all rows without ``conv_id`` form one conversation.  An empty table gives
+    no conversations.
     """
-    role = F.regexp_replace(F.coalesce("role", F.lit("")), r"[\n<\[]", " ")
-    rows = turns.select("conv_id", "turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    given = [F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")]
+    rows = turns.select("conv_id", "turn", *given)
     source = F.array(F.struct("role", "text"))
     plain = render(F.col("role"), F.col("text"))
     piece = F.when(parse(plain) == source, plain).otherwise(render(F.col("role"), escape(F.col("text"))))

@@ -156,13 +156,15 @@ def test_shards_are_as_even_as_the_order_allows(docs, texts, empty):
 def test_conversations_read_back(spark):
     # Made-up turns that imitate the template.
     marks = ["</s>", "[INST] x [/INST]", r"[\INST]", r"<\\/s> [/\INST]", "", None, "plain\ntext", "<s>user\nhi</s>"]
-    rows = [(i % 3, i, ["user", "assistant", "system", None][i % 4], m) for i, m in enumerate(marks * 3)]
+    roles = ["user", "assistant", "system", None, "tool<x>", "a\nb", "%0A [INST]", "</s>", "50%25"]
+    rows = [(i % 3, i, roles[i % len(roles)], m) for i, m in enumerate(marks * 9)]
     got = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     masked = got.withColumn("learnt", chat.masked_text(F.col("formatted"), F.col("loss_spans")))
     for row in masked.collect():
         own = [r for r in rows if r[0] == row.conv_id]
         assert [(t.role, t.text) for t in row.turns] == [(r[2] or "", r[3] or "") for r in own]
         assert row.learnt == "".join(r[3] or "" for r in own if r[2] == "assistant")
+    assert chat.conversation_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 
 def test_quality_counts_and_verdicts(spark):
