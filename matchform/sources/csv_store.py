@@ -13,28 +13,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.schemas import MATCH_FIELDS, ROSTERS
-
+from matchform.session import new_work_dir
 
 #: Columns that a file can have.
 MOST_COLUMNS = 64
 
 
-def _text_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """The columns ``names`` of all files under ``path`` as text, and the ``path`` of each row's file.
+def _text_csv(spark: SparkSession, path: str, names: list[str], files: str = "*") -> DataFrame:
+    """The columns ``names`` of the files under ``path`` as text, and the ``path`` of each row's file.
 
-    A file's header is its row that holds the first three of the names as values.
+    ``files`` is a pattern for file names.  A file's header is its row that holds the
+    first three of the names as values.  Headers are looked up among the lines of text,
+    and only they, one row for each file, are sent to every task; the rows stay where
+    they are read.
     """
     fields = [f"c{i}" for i in range(MOST_COLUMNS)]
-    raw = spark.read.schema(", ".join(f"{c} string" for c in fields)).csv(path)
-    rows = raw.select(F.col("_metadata.file_path").alias("path"), F.array(*fields).alias("values"))
-    is_header = F.lit(True)
+    file = F.col("_metadata.file_path").alias("path")
+    reader = spark.read.option("pathGlobFilter", files)
+    lines = reader.text(path).select(file, "value")
     for name in names[:3]:
-        is_header &= F.array_contains("values", name)
-    is_header = F.coalesce(is_header, F.lit(False))  # a missing value leaves it open whether the array has a name
-    places = F.struct(*[F.array_position("values", name).cast("int").alias(f"p{i}") for i, name in enumerate(names)])
-    headers = rows.where(is_header).groupBy("path").agg(F.first(places).alias("at"))
-    found = rows.where(~is_header).join(headers, "path")
-    return found.select("path", *[F.expr(f"try_element_at(values, nullif(at.p{i}, 0))").alias(name) for i, name in enumerate(names)])
+        lines = lines.where(F.col("value").contains(name))
+    headers = lines.select("path", F.from_csv("value", ", ".join(f"{c} string" for c in fields)).alias("line"))
+    headers = headers.select("path", F.array(*[f"line.{c}" for c in fields]).alias("values"))
+    for name in names[:3]:
+        headers = headers.where(F.array_contains("values", name))
+    places = F.array(*[F.array_position("values", name).cast("int") for name in names])
+    width = F.expr("array_max(transform(values, (v, i) -> if(v is null, 0, i + 1)))")
+    headers = headers.groupBy("path").agg(F.first(places).alias("places"), F.max(width).alias("width"))
+    folder = new_work_dir(spark, "csv-headers")
+    headers.write.parquet(folder)
+    headers = spark.read.schema(headers.schema).parquet(folder)
+
+    # Rows that are shorter than the declared columns are slow to read.
+    fields = fields[: headers.agg(F.max("width")).first()[0] or 1]
+    rows = reader.schema(", ".join(f"{c} string" for c in fields)).csv(path).select(file, F.array(*fields).alias("values"))
+    values = [F.expr(f"try_element_at(values, nullif(places[{i}], 0))") for i in range(len(names))]
+    is_header = F.lit(True)
+    for name, value in zip(names[:3], values, strict=False):
+        is_header &= value.eqNullSafe(F.lit(name))
+    found = rows.join(F.broadcast(headers), "path").where(~is_header)
+    return found.select("path", *[value.alias(name) for name, value in zip(names, values, strict=True)])
 
 
 def _cast(name: str, kind) -> F.Column:
@@ -57,7 +75,7 @@ def read_team_history_csv(spark: SparkSession, root: str) -> DataFrame:
     fields and the ``ppda`` / ``ppda_allowed`` structs.
     """
     dotted = [f"{side}.{part}" for side in ("ppda", "ppda_allowed") for part in ("att", "def")]
-    raw = _text_csv(spark, f"{root.rstrip('/')}/*/[0-9]*-*.csv", [*[n for n, _ in MATCH_FIELDS], *dotted])
+    raw = _text_csv(spark, f"{root.rstrip('/')}/*", [*[n for n, _ in MATCH_FIELDS], *dotted], "[0-9]*-*.csv")
     fields = [_cast(n, k) for n, k in MATCH_FIELDS]
 
     def pressing(prefix):

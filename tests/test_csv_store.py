@@ -40,3 +40,14 @@ def test_rosters_by_header_name(spark, data_dir, tmp_path):
     got = read_rosters_csv(spark, str(tmp_path / "rosters.csv"))
     assert got.columns == cols
     assert_same_rows(got, r)
+
+
+def test_rows_are_not_sent_to_every_task(spark, tmp_path):
+    for team in (1, 2):
+        os.makedirs(tmp_path / "L", exist_ok=True)
+        (tmp_path / "L" / f"{team}-T.csv").write_text(",h_a,xG,xGA,date\n0,h,1,2,2020-01-01 12:00:00\n")
+    rows = read_team_history_csv(spark, str(tmp_path))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan and "csv-headers" in "".join(rows.inputFiles()) and rows.count() == 2
+    built = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in built and "BuildLeft" not in built

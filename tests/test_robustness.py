@@ -49,8 +49,8 @@ def test_csv_numbers_and_headers(spark, tmp_path):
     (folder / "1-A.csv").write_text(f"{names}\n{line}\n")
     assert read_team_history_csv(spark, str(tmp_path / "raw")).first().scored == 3
     (folder / "2-B.csv").write_text(f"{names.replace('scored,missed', 'missed,scored')}\n{line}\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        read_team_history_csv(spark, str(tmp_path / "raw")).collect()
+    rows = read_team_history_csv(spark, str(tmp_path / "raw")).selectExpr("substring_index(source_path, '/', -1)", "scored", "missed").collect()
+    assert sorted(map(tuple, rows)) == [("1-A.csv", 3, 1), ("2-B.csv", 1, 3)]
 
 
 def test_histogram_of_a_column_without_values(spark):
