@@ -47,22 +47,28 @@ def team_match_checks(team_matches: DataFrame) -> DataFrame:
     return rows.withColumn("reasons", reasons)
 
 
+def dangling_links(rosters: DataFrame) -> DataFrame:
+    """``id`` and a true ``dangling`` for every substitution link to an id that no row of its match has.
+
+    Only ids travel between tasks here, whatever else the rows hold.
+    """
+    links = F.struct("matchId", "roster_in", "roster_out")
+    one = rosters.groupBy("id").agg(F.first(links).alias("l")).select("id", "l.*")
+    linked = one.select("id", "matchId", F.explode(F.array("roster_in", "roster_out")).alias("_linked")).filter("_linked != 0")
+    known = one.select("matchId", F.col("id").alias("_linked"))
+    return linked.join(known, ["matchId", "_linked"], "left_anti").select("id", F.lit(True).alias("dangling"))
+
+
 def roster_checks(rosters: DataFrame) -> DataFrame:
     """One row per roster id with its copy count and the rules it breaks.
 
     Rows sharing an id are copies, so one row per id represents them.  A
     substitution link dangles when no row of the same match has the linked id.
     """
-    one = rosters.groupBy("id").agg(
-        F.count(F.lit(1)).alias("copies"), F.first(F.struct(*rosters.columns)).alias("r")
-    ).select("copies", "r.*")
-    ids = one.select("matchId", F.col("id").alias("_linked"), F.lit(True).alias("_exists"))
-    link_in = ids.withColumnRenamed("_linked", "roster_in").withColumnRenamed("_exists", "_in_ok")
-    link_out = ids.withColumnRenamed("_linked", "roster_out").withColumnRenamed("_exists", "_out_ok")
-    linked = one.join(link_in, ["matchId", "roster_in"], "left").join(link_out, ["matchId", "roster_out"], "left")
-    dangling = ((F.col("roster_in") != 0) & F.col("_in_ok").isNull()) | (
-        (F.col("roster_out") != 0) & F.col("_out_ok").isNull()
-    )
+    marked = rosters.select(F.struct(*rosters.columns).alias("r"), "id").unionByName(dangling_links(rosters), allowMissingColumns=True)
+    linked = marked.groupBy("id").agg(
+        F.count("r").alias("copies"), F.first("r", ignorenulls=True).alias("r"), F.max("dangling").alias("_dangling")
+    ).select("copies", "r.*", "_dangling")
     reasons = _reasons(
         ("duplicate", F.col("copies") > 1),
         ("bad_date", C.roster_date(F.col("date")).isNull()),
@@ -70,9 +76,9 @@ def roster_checks(rosters: DataFrame) -> DataFrame:
         ("bad_minutes", (F.col("time") < 0) | (F.col("time") > MAX_MINUTES)),
         ("goals_over_shots", F.col("goals") > F.col("shots")),
         ("unknown_position", ~F.coalesce(F.col("position").isin(*KNOWN_POSITIONS), F.lit(False))),
-        ("dangling_substitution", dangling),
+        ("dangling_substitution", F.col("_dangling")),
     )
-    return linked.withColumn("reasons", reasons).drop("_in_ok", "_out_ok").select(*rosters.columns, "copies", "reasons")
+    return linked.withColumn("reasons", reasons).select(*rosters.columns, "copies", "reasons")
 
 
 def score_checks(rosters: DataFrame, team_rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Profiles whose result is not one exact table: quantiles, name conflicts."""
 
+import re
 import unicodedata
 
 import numpy as np
@@ -7,7 +8,9 @@ import pandas as pd
 import pytest
 
 from matchform.operators.players import normalize_name
+from matchform.operators.quality import roster_checks
 from matchform.plans import players, quality
+from matchform.sources.tables import read_table
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -52,3 +55,15 @@ def test_name_conflicts(spark, data_dir, folder):
         for row in players.player_name_conflicts(spark, root).collect()
     }
     assert got == want
+
+
+def test_roster_checks_move_whole_rows_once(spark, sf001, capsys):
+    known = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        roster_checks(read_table(spark, sf001, "rosters")).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", known)
+    steps = capsys.readouterr().out.split("\n\n")
+    moved = [step for step in steps if re.match(r"\s*\(\d+\) Exchange\b", step)]
+    assert moved and not any("xGBuildup#" in step for step in moved)
