@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from helpers import assert_same_rows
 
+from matchform.plans import ingest
 from matchform.plans import pages as PP
 from matchform.schemas import MATCH_FIELDS, ROSTER_FIELDS
 from matchform.sources import pages as PG
@@ -217,3 +218,11 @@ def test_frontier(spark, root):
     want = [w for w in want if w[0] not in done]
     got = PP.crawl_frontier(spark, root, leagues=leagues, seasons=seasons)
     assert_same_rows(got, pd.DataFrame(want, columns=["url", "kind", "target"]))
+
+
+def test_league_pages_are_decoded_once(spark, sf001, monkeypatch):
+    calls, decode = [], PG.script_payload
+    monkeypatch.setattr(PG, "script_payload", lambda *args: calls.append(args) or decode(*args))
+    ingest.league_page_ingest(spark, sf001)
+    ingest.player_season_refresh(spark, sf001)
+    assert len(calls) == 2
