@@ -33,8 +33,9 @@ def _text_csv(spark: SparkSession, path: str, names: list[str], files: str = "*"
     lines = reader.text(path).select(file, "value")
     for name in names[:3]:
         lines = lines.where(F.col("value").contains(name))
-    headers = lines.select("path", F.from_csv("value", ", ".join(f"{c} string" for c in fields)).alias("line"))
-    headers = headers.select("path", F.array(*[f"line.{c}" for c in fields]).alias("values"))
+    # As a row of its own a line is taken apart once, and not again for every field.
+    headers = lines.select("path", F.inline(F.array(F.from_csv("value", ", ".join(f"{c} string" for c in fields)))))
+    headers = headers.select("path", F.array(*fields).alias("values"))
     for name in names[:3]:
         headers = headers.where(F.array_contains("values", name))
     places = F.array(*[F.array_position("values", name).cast("int") for name in names])
