@@ -34,6 +34,8 @@ MOST_PHRASES = 2000
 PERCENT = 50
 #: One word in so many begins a chunk.
 CHUNK_WORDS = 64
+#: Chunks that a block holds at most; a task holds the words of one block at a time.
+CHUNKS_PER_BLOCK = 4000
 
 _BREAK = np.zeros(256, dtype=bool)  # ends a phrase
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -59,9 +61,10 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every batch of chunks as one row."""
-    for count, batch in enumerate(batches):
-        rows = pa.StructArray.from_arrays(batch.columns, names=batch.schema.names)
+    """Blocks of chunks, each as one row."""
+    parts = (batch.slice(first, CHUNKS_PER_BLOCK) for batch in batches for first in range(0, batch.num_rows, CHUNKS_PER_BLOCK))
+    for count, part in enumerate(parts):
+        rows = pa.StructArray.from_arrays(part.columns, names=part.schema.names)
         yield pa.record_batch({"block": pa.array([block_number(count)]), "chunks": pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)})
 
 
