@@ -21,8 +21,8 @@ from matchform.llm.tables import stored
 
 #: Keys that one task adds up, on average.
 PER_TASK = 2_000_000
-#: Blocks that one task works on after the totals are back.
-BLOCKS_PER_TASK = 4
+#: Blocks that one task works on after the totals are back, on average; all those of a task are handed over together.
+BLOCKS_PER_TASK = 1
 #: Bits of a hash beyond those that number all keys: one key in 2**SPARE_BITS shares its bits with another.
 SPARE_BITS = 14
 #: Block number of the rows that sum up a range of keys.
