@@ -24,15 +24,16 @@ def roster_versions(pages: DataFrame) -> DataFrame:
 
     ``players`` is NULL where the payload is no JSON.
     """
-    matches = PG.ok_pages(pages, "match")
-    known = matches.select("page_id", "fetched_at", PG.match_of_url(F.col("url")).alias("matchId"))
-    heads = PG.match_headers(matches).select(
-        "page_id",
-        F.col("date_text").alias("date"),
-        F.col("home_goals").alias("homeScore"),
-        F.col("away_goals").alias("awayScore"),
+    html = F.col("html")
+    found = PG.match_rosters(
+        PG.ok_pages(pages, "match"),
+        fetched_at=F.col("fetched_at"),
+        matchId=PG.match_of_url(F.col("url")),
+        date=PG.date_shown(html),
+        _score=PG.score_shown(html),
     )
-    return PG.match_rosters(matches).join(known, "page_id").join(heads, "page_id", "left")
+    goals = {"homeScore": PG.goals_shown(F.col("_score"), 1), "awayScore": PG.goals_shown(F.col("_score"), 2)}
+    return found.withColumns(goals).drop("_score")
 
 
 def add_versions(spark: SparkSession, batch: DataFrame, table: str, quarantine: str) -> None:

@@ -40,6 +40,12 @@ def roster_page(page_id, match, day, payload):
     return (page_id, f"https://stats.example/match/{match}", 200, datetime.datetime(2021, 9, day), html)
 
 
+def test_versions_come_from_one_pass_over_the_pages(spark, data_dir, capsys):
+    RS.roster_versions(spark.read.schema(CRAWL_PAGES).parquet(f"{data_dir}/odd/crawl_pages.parquet")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+
+
 def test_newest_page_decides_and_one_empty_side_is_no_fault(spark):
     def players(*ids):
         return "{" + ", ".join(f'"{i}": {{"id": "{i}", "team_id": "3"}}' for i in ids) + "}"
