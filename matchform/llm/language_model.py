@@ -8,8 +8,7 @@ right carries the state along and adds up weights.
 
 The whole automaton grows with the corpus and fits no single machine.  Texts are
 therefore coded in blocks, each block asks for the counts of its own n-grams (see
-:mod:`matchform.llm.totals`), and builds just the states and arcs that a few of its
-texts at a time can reach.
+:mod:`matchform.llm.totals`), and builds just the states and arcs it can reach.
 
 Counts are smoothed towards the shorter history: after a history seen h times, a
 word seen c times there has the probability (c + s * p) / (h + s), where p is its
@@ -33,10 +32,8 @@ from matchform.llm.words import RangeHasher, mix, words_of
 STRENGTHS = (1000.0, 30.0)
 #: Text in one block, unless a single text is longer.
 BLOCK_BYTES = 1 << 22
-#: Words that one automaton is built for, unless a single text is longer; memory follows them and not the block.
-PART_WORDS = 1 << 17
-#: Words that a lane of the traversal reads; all lanes of an automaton advance together.
-LANE = 64
+#: Words that a lane of the traversal reads; all lanes of a block advance together.
+LANE = 256
 
 _WORD = RangeHasher(41)
 _END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text
@@ -66,34 +63,20 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Stream:
-    """Texts in a row: an end, then every text with its own end."""
+    """The texts of a block in a row: an end, then every text with its own end."""
 
-    def __init__(self, codes: np.ndarray, ends: np.ndarray, learn: np.ndarray, words: np.ndarray) -> None:
-        self.codes, self.ends, self.learn, self.words = codes, ends, learn, words
+    def __init__(self, block: pa.RecordBatch) -> None:
+        lengths = unpack(block["lengths"][0].as_buffer()).astype(np.int64)
+        self.ends = np.cumsum(lengths + 1)
+        self.codes = np.zeros(int(self.ends[-1]) + 1 if len(lengths) else 1, dtype=np.int64)
+        inside = np.ones(len(self.codes), dtype=bool)
+        inside[0] = inside[self.ends] = False
+        self.codes[inside] = unpack(block["codes"][0].as_buffer())
+        self.learn = np.repeat(np.array(block["learn"][0].as_py(), dtype=bool), lengths + 1)
+        self.words = np.concatenate([[_END], np.frombuffer(block["words"][0].as_buffer(), dtype=np.uint64)])
         # Pairs end at every place but the first; triples don't reach across the end of a text.
         self.triples = 2 + np.flatnonzero(self.codes[1:-1] > 0)
 
-    @classmethod
-    def of(cls, block: pa.RecordBatch) -> _Stream:
-        """All texts of a block."""
-        lengths = unpack(block["lengths"][0].as_buffer()).astype(np.int64)
-        ends = np.cumsum(lengths + 1)
-        codes = np.zeros(int(ends[-1]) + 1 if len(lengths) else 1, dtype=np.int64)
-        inside = np.ones(len(codes), dtype=bool)
-        inside[0] = inside[ends] = False
-        codes[inside] = unpack(block["codes"][0].as_buffer())
-        learn = np.repeat(np.array(block["learn"][0].as_py(), dtype=bool), lengths + 1)
-        return cls(codes, ends, learn, np.concatenate([[_END], np.frombuffer(block["words"][0].as_buffer(), dtype=np.uint64)]))
-
-    def parts(self) -> Iterator[_Stream]:
-        """The same texts in order, in streams of bounded length."""
-        first, start = 0, 0
-        while first < len(self.ends):
-            last = max(first + 1, int(np.searchsorted(self.ends, start + PART_WORDS, side="right")))
-            end = int(self.ends[last - 1])
-            yield _Stream(self.codes[start : end + 1], self.ends[first:last] - start, self.learn[start:end], self.words)
-            first, start = last, end
-
     def keys(self, bits: np.uint64) -> list[tuple[np.ndarray, np.ndarray]]:
         """Keys of single words, pairs and triples; ``bits`` says which bits of the latter two count."""
         word = self.words[self.codes]
@@ -103,49 +86,47 @@ class _Stream:
 
 
 class Automaton:
-    """States and arcs for the n-grams of some texts.
+    """States and arcs for the n-grams of one block.
 
     State 0 is the empty history, then come all words, then all pairs of words.
-    ``known`` has the ordered keys of single words, pairs and triples with their
-    totals, those of other texts too.
     """
 
     def __init__(
-        self,
-        stream: _Stream,
-        bits: np.uint64,
-        known: list[tuple[np.ndarray, np.ndarray]],
-        distinct: int,
-        total: int,
-        strengths: tuple[float, float],
+        self, stream: _Stream, bits: np.uint64, totals: list[np.ndarray], distinct: int, total: int, strengths: tuple[float, float]
     ) -> None:
         codes, n_words = stream.codes, len(stream.words)
-        (word, _), (pair, _), (triple, _) = stream.keys(bits)
-        kinds = [np.unique(keys, return_index=True, return_inverse=True) for keys in (word, pair, triple)]
-        totals = [counts[np.searchsorted(keys, own[0])] for (keys, counts), own in zip(known, kinds, strict=True)]
+        # What is no longer needed goes at once: a block has hundreds of thousands of n-grams.
+        word, pair, triple = (keys for keys, _ in stream.keys(bits))
         seen = np.zeros(n_words, dtype=np.int64)
-        seen[codes[1:][kinds[0][1]]] = totals[0]
+        seen[codes[1:][np.unique(word, return_index=True)[1]]] = totals[0]
+        del word
+        place = stream.triples[np.unique(triple, return_index=True)[1]]
+        del triple
+        first, pairs = np.unique(pair, return_index=True, return_inverse=True)[1:]  # where each pair ends first, not counting the first place
+        del pair
+        history, read = pairs[place - 2], pairs[place - 1]
+        del pairs
         self.seen, self.n_words = seen, n_words
         share = (seen + 1) / (total + distinct + 1)
         self.base = np.log10(share)
 
-        first = kinds[1][1]  # where each pair ends first, not counting the first place
         left, right = codes[first], codes[first + 1]
         after_word = (totals[1] + strengths[0] * share[right]) / (seen[left] + strengths[0])
-        place = stream.triples[kinds[2][1]]
-        history, read = kinds[1][2][place - 2], kinds[1][2][place - 1]
-        after_pair = (totals[2] + strengths[1] * after_word[read]) / (totals[1][history] + strengths[1])
+        known, known_triples = totals[1] > 0, totals[2] > 0
+        after_pair = ((totals[2] + strengths[1] * after_word[read]) / (totals[1][history] + strengths[1]))[known_triples]
+        history, read, place = history[known_triples], read[known_triples], place[known_triples]
 
-        word_state = np.where(seen > 0, 1 + np.arange(n_words), 0)
-        pair_state = np.where(right > 0, 1 + n_words + np.arange(len(first)), word_state[0])
-        seen_pairs, seen_triples = totals[1] > 0, totals[2] > 0
-        arcs = np.concatenate(
-            [np.arange(n_words), ((1 + left) * n_words + right)[seen_pairs], ((1 + n_words + history) * n_words + codes[place])[seen_triples]]
-        )
+        arcs = np.concatenate([np.arange(n_words), ((1 + left) * n_words + right)[known], (1 + n_words + history) * n_words + codes[place]])
+        del history, place, left
         order = np.argsort(arcs)
         self.arcs = arcs[order]
-        self.weights = np.concatenate([self.base, np.log10(after_word)[seen_pairs], np.log10(after_pair)[seen_triples]])[order]
-        self.targets = np.concatenate([word_state, pair_state[seen_pairs], pair_state[read][seen_triples]])[order]
+        del arcs
+        self.weights = np.concatenate([self.base, np.log10(after_word)[known], np.log10(after_pair)])[order]
+        del after_word, after_pair
+        word_state = np.where(seen > 0, 1 + np.arange(n_words), 0)
+        pair_state = np.where(right > 0, 1 + n_words + np.arange(len(first)), word_state[0])
+        self.targets = np.concatenate([word_state, pair_state[known], pair_state[read]])[order]
+        del order, read, pair_state
         self.shorter = np.concatenate([np.zeros(1 + n_words, dtype=np.int64), word_state[right]])
         self.failing = np.log10(
             np.concatenate([[1.0], strengths[0] / (seen + strengths[0]), strengths[1] / (totals[1] + strengths[1])])
@@ -180,25 +161,21 @@ class Automaton:
         return out[1:]
 
 
-def _scores(block: pa.RecordBatch, bits: np.uint64, distinct: int, total: int, strengths: tuple[float, float]) -> Iterator[pa.RecordBatch]:
+def _scores(block: pa.RecordBatch, bits: np.uint64, distinct: int, total: int, strengths: tuple[float, float]) -> pa.RecordBatch:
     """Scores of the texts of a block that has its totals."""
-    stream, keys = _Stream.of(block), block["keys"].flatten()
-    known = [(np.unique(own), read_totals(block, kind)) for kind, (own, _) in enumerate(stream.keys(bits))]
-    first = 0
-    for part in stream.parts():
-        automaton = Automaton(part, bits, known, distinct, total, strengths)
-        codes, firsts = part.codes[1:], np.concatenate([[0], part.ends[:-1]])
-        yield pa.record_batch(
-            {
-                "key": keys.slice(first, len(firsts)),
-                "n_tokens": pa.array(np.diff(part.ends, prepend=0)),
-                "n_known": pa.array(np.add.reduceat((automaton.seen[codes] > 0).astype(np.int64), firsts)),
-                "train_tokens": pa.array(np.full(len(firsts), total, dtype=np.int64)),
-                "base_score": pa.array(np.add.reduceat(automaton.base[codes], firsts)),
-                "score": pa.array(np.add.reduceat(automaton.traverse(part.codes), firsts)),
-            }
-        )
-        first += len(firsts)
+    stream = _Stream(block)
+    automaton = Automaton(stream, bits, [read_totals(block, kind) for kind in range(3)], distinct, total, strengths)
+    codes, firsts = stream.codes[1:], np.concatenate([[0], stream.ends[:-1]])
+    return pa.record_batch(
+        {
+            "key": block["keys"].flatten(),
+            "n_tokens": pa.array(np.diff(stream.ends, prepend=0)),
+            "n_known": pa.array(np.add.reduceat((automaton.seen[codes] > 0).astype(np.int64), firsts)),
+            "train_tokens": pa.array(np.full(len(firsts), total, dtype=np.int64)),
+            "base_score": pa.array(np.add.reduceat(automaton.base[codes], firsts)),
+            "score": pa.array(np.add.reduceat(automaton.traverse(stream.codes), firsts)),
+        }
+    )
 
 
 def score_texts(df: DataFrame, strengths: tuple[float, float] = STRENGTHS) -> DataFrame:
@@ -218,12 +195,12 @@ def score_texts(df: DataFrame, strengths: tuple[float, float] = STRENGTHS) -> Da
     blocks = stored(own.mapInArrow(_blocks, schema), "coded-texts")
     room = blocks.agg(F.coalesce(F.sum(F.octet_length("codes")), F.lit(0))).first()[0]  # about three bytes a word, and three keys
     bits = telling_bits(room)
-    totals = key_totals(blocks, lambda block: _Stream.of(block).keys(bits), room)
+    totals = key_totals(blocks, lambda block: _Stream(block).keys(bits), room)
     distinct, total = summary(totals)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                yield from _scores(batch.slice(i, 1), bits, distinct, total, strengths)
+                yield _scores(batch.slice(i, 1), bits, distinct, total, strengths)
 
     return with_totals(blocks, totals).mapInArrow(score, "key long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

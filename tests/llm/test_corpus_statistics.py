@@ -96,29 +96,21 @@ def test_scores_follow_the_counts_of_the_learnt_texts(docs, rows, empty):
     assert language_model.score_texts(empty).count() == 0
 
 
-def test_scoring_needs_memory_for_some_texts_and_not_for_their_block(monkeypatch):
+def test_scoring_a_block_needs_little_memory_a_word(monkeypatch):
     # Made-up texts: numbers drawn at random, some of them often.
     drawn = np.random.default_rng(3).zipf(1.3, (900, 500)) % 100_000
     texts = pa.record_batch({"key": range(900), "learn": [True] * 900, "text": [" ".join(map(str, row)) for row in drawn.tolist()]})
     monkeypatch.setattr(language_model, "block_number", lambda count: count)
     (block,) = language_model._blocks(iter([texts]))
     bits = ~np.uint64(0)
-    counts = [np.unique(keys, return_counts=True)[1] for keys, _ in language_model._Stream.of(block).keys(bits)]
+    counts = [np.unique(keys, return_counts=True)[1] for keys, _ in language_model._Stream(block).keys(bits)]
     block = block.append_column("totals", pa.array([[{"kind": k, "part": 0, "totals": totals.pack(c)} for k, c in enumerate(counts)]]))
-
-    def scores():
-        tracemalloc.start()
-        found = pa.Table.from_batches(language_model._scores(block, bits, len(counts[0]), drawn.size + 900, (1000.0, 30.0))).to_pylist()
-        peak = tracemalloc.get_traced_memory()[1]
-        tracemalloc.stop()
-        return found, peak
-
-    in_parts, peak = scores()
-    monkeypatch.setattr(language_model, "PART_WORDS", 1 << 40)
-    at_once, whole = scores()
-    assert [r["key"] for r in in_parts] == list(range(900))
-    assert all(a == pytest.approx(b, rel=1e-12) for a, b in zip(in_parts, at_once, strict=True))
-    assert peak < 0.7 * whole
+    tracemalloc.start()
+    scores = language_model._scores(block, bits, len(counts[0]), drawn.size + 900, (1000.0, 30.0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores["key"].to_pylist() == list(range(900))
+    assert peak < 200 * (drawn.size + 900)
 
 
 def test_phrases_equal_counts_over_all_texts(docs, rows, empty):
